@@ -23,9 +23,19 @@ def decode_candle(payload: Column | str) -> Column:
     return F.from_json(_col(payload), CANDLE_MESSAGE)
 
 
+# Field names given to the decoded trade message, in schema order.  The
+# message keys ``t`` (trade id) and ``T`` (trade time) differ only in case,
+# which Spark's case-insensitive resolution would treat as ambiguous, so the
+# decoded struct is cast by position to these distinct names.
+TRADE_FIELDS = "struct<event:string,event_ms:bigint,symbol:string,trade_id:bigint,price:string," \
+    "qty:string,trade_ms:bigint,buyer_maker:boolean,best_match:boolean>"
+
+
 def decode_trade(payload: Column | str) -> Column:
-    """Trade message ``{"e", "E", "s", "t", "p", "q", "T", "m", "M"}``."""
-    return F.from_json(_col(payload), TRADE_MESSAGE)
+    """Trade message ``{"e", "E", "s", "t", "p", "q", "T", "m", "M"}`` as a
+    struct of event, event_ms, symbol, trade_id, price, qty, trade_ms,
+    buyer_maker and best_match."""
+    return F.from_json(_col(payload), TRADE_MESSAGE).cast(TRADE_FIELDS)
 
 
 def is_json(payload: Column | str) -> Column:
@@ -40,7 +50,7 @@ def is_closed_candle(msg: Column) -> Column:
 
 def is_trade(msg: Column) -> Column:
     """A decoded trade-feed message of event type 'trade'."""
-    return F.coalesce(msg["e"] == F.lit("trade"), F.lit(False))
+    return F.coalesce(msg["event"] == F.lit("trade"), F.lit(False))
 
 
 def feature_payload(features: list[str]) -> Column:
