@@ -18,9 +18,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Field names given to the decoded candle envelope, in schema order (the
+# message keys e/E and t/T differ only in case; see TRADE_FIELDS).
+CANDLE_FIELDS = (
+    "struct<stream:string,data:struct<event:string,event_ms:bigint,symbol:string,"
+    "k:struct<open_ms:bigint,close_ms:bigint,symbol:string,interval:string,o:string,c:string,"
+    "h:string,l:string,v:string,trades:bigint,x:boolean,q:string>>>"
+)
+
+
 def decode_candle(payload: Column | str) -> Column:
-    """Candle envelope ``{"stream", "data": {"e", "E", "s", "k": {...}}}``."""
-    return F.from_json(_col(payload), CANDLE_MESSAGE)
+    """Candle envelope ``{"stream", "data": {"e", "E", "s", "k": {...}}}`` as
+    a struct with data.event, data.symbol and data.k.open_ms / close_ms for
+    the case-colliding keys; the bar's o, c, h, l, v, x keep their names."""
+    return F.from_json(_col(payload), CANDLE_MESSAGE).cast(CANDLE_FIELDS)
 
 
 # Field names given to the decoded trade message, in schema order.  The
