@@ -224,7 +224,8 @@ LIVE_TABLE = T.StructType(
     ]
 )
 
-_LIVE_MERGE = [F.max("BTC").alias("BTC"), F.max("ETH").alias("ETH"), F.max("score").alias("score")]
+def _live_merge() -> list:
+    return [F.max("BTC").alias("BTC"), F.max("ETH").alias("ETH"), F.max("score").alias("score")]
 
 
 def upsert_live(spark: SparkSession, updates: DataFrame, path: str) -> None:
@@ -237,7 +238,7 @@ def upsert_live(spark: SparkSession, updates: DataFrame, path: str) -> None:
             rows = rows.withColumn(name, F.lit(None).cast(field.dataType))
     merge_into(
         spark, rows, path, keys=["open_time"], partition_col="date",
-        merge=_LIVE_MERGE, schema=LIVE_TABLE,
+        merge=_live_merge(), schema=LIVE_TABLE,
     )
 
 
