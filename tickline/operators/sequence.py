@@ -55,9 +55,13 @@ def bucket_window(keys: Sequence[str], order: Sequence[str | Column]) -> WindowS
 
 
 def _bucket_sequence(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-empty bucket with its position in the key's series."""
-    first_rows = ranked.where(F.col(_RN) == 1).select(*keys, BUCKET)
-    return first_rows.withColumn(
+    """One row per non-empty bucket with its position in the key's series.
+
+    The aggregate runs on the rows already partitioned by (keys, bucket),
+    so it adds no shuffle of the rows; only the bucket list is ordered.
+    """
+    buckets = ranked.groupBy(*keys, BUCKET).agg(F.max(_RN).alias("_n")).drop("_n")
+    return buckets.withColumn(
         _SEQ, F.row_number().over(Window.partitionBy(*keys).orderBy(BUCKET))
     )
 
@@ -97,11 +101,11 @@ def series_window(
     """
     keys = list(keys)
     w = bucket_window(keys, order)
-    wd = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order, descending=True))
+    whole = Window.partitionBy(*keys, BUCKET)
     ranked = (
         _bucketed(df, time_col, width)
         .withColumn(_RN, F.row_number().over(w))
-        .withColumn(_RND, F.row_number().over(wd))
+        .withColumn(_RND, F.count(F.lit(1)).over(whole) - F.col(_RN) + 1)
     )
     full = compute(ranked, w)
     if back == 0 and forward == 0:

@@ -103,21 +103,24 @@ TRADE_COLUMNS = [
 ]
 
 
-def ingest_trades(trades: DataFrame, table_path: str, quarantine_path: str) -> None:
+def ingest_trades(
+    spark: SparkSession, trades: DataFrame, table_path: str, quarantine_path: str
+) -> None:
     """Writes distinct typed trades partitioned by symbol and UTC date (a
     rerun replaces the partitions it writes), and the trades with a null or
-    non-positive price, with the same columns, to a quarantine table."""
+    non-positive price, with the same columns, to a quarantine table read
+    from the written one (the price filter is pushed to its scan)."""
     typed = typed_trades(trades).withColumn("date", utc_date("trade_time"))
-    table = typed.select(*[f.name for f in TRADE_TABLE.fields])
-    write_partitions(table, table_path, ["symbol", "date"])
-    bad = table.where(F.col("price").isNull() | (F.col("price") <= 0))
+    write_partitions(typed.select(*[f.name for f in TRADE_TABLE.fields]), table_path, ["symbol", "date"])
+    written = read_partitions(spark, table_path, TRADE_TABLE)
+    bad = written.where(F.col("price").isNull() | (F.col("price") <= 0))
     write_partitions(bad, quarantine_path, ["symbol", "date"])
 
 
 def trade_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands the trades into a fresh table and reads it back."""
     path = fresh_path(spark, "trades")
-    ingest_trades(_trades(spark, tables_dir), path, f"{path}_quarantine")
+    ingest_trades(spark, _trades(spark, tables_dir), path, f"{path}_quarantine")
     return read_partitions(spark, path, TRADE_TABLE).select(*TRADE_COLUMNS)
 
 

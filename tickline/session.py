@@ -44,9 +44,12 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` to the checkpoint folder and returns it with its lineage
-    cut: later plans start from the written files, stay small, and a lost
-    executor recomputes nothing upstream of this point."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Writes ``df`` as Parquet under the checkpoint folder and returns the
+    written table: later plans start from the files (with their statistics
+    for adaptive planning) instead of the upstream plan, and a lost executor
+    recomputes nothing before this point.  The plan runs once."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

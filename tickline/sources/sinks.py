@@ -22,14 +22,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.session import checkpoint_root
+from tickline.session import materialize
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``."""
+    partitions present in ``df``.
+
+    The rows are rebalanced on the partition columns first: adaptive
+    execution merges small output partitions (few files per table
+    partition) and splits a hot one (a busy symbol-day) across tasks.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -91,8 +97,7 @@ def merge_into(
         combined = stored.unionByName(updates)
     merged = combined.groupBy(*keys, partition_col).agg(*merge)
     merged = merged.select(*[f.name for f in schema.fields])
-    checkpoint_root(spark)
-    write_partitions(merged.checkpoint(eager=True), path, [partition_col])
+    write_partitions(materialize(merged, "merge"), path, [partition_col])
 
 
 def export_json(df: DataFrame, path: str, partition_col: str) -> None:
