@@ -220,13 +220,13 @@ def symbol_asset_codes(trades: DataFrame, asset_map: DataFrame) -> DataFrame:
     """Per traded symbol: the live path's 3-letter asset code, the mapped
     base asset and whether another traded symbol shares the code.
 
-    ``asset_map`` is a fixed-size reference table (it does not grow with the
-    data), so it is broadcast.
+    Both sides are one row per symbol.  The join carries no broadcast hint:
+    Spark broadcasts a side only when its measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (adaptive execution re-checks
+    this at run time) and shuffles both sides otherwise.
     """
     symbols = trades.select("symbol").distinct().withColumn("asset_code", code_expr("symbol"))
-    mapped = symbols.join(
-        F.broadcast(asset_map.select("symbol", "base_asset")), "symbol", "left"
-    )
+    mapped = symbols.join(asset_map.select("symbol", "base_asset"), "symbol", "left")
     sharing = F.count(F.lit(1)).over(Window.partitionBy("asset_code"))
     return mapped.select(
         "symbol", "asset_code", "base_asset", (sharing > 1).alias("collides")
