@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.schemas import FEATURES, LABEL
+from tickline.session import spread
 
 RAW_VECTOR = "raw_features"
 SCALED_VECTOR = "scaled_features"
@@ -148,7 +149,7 @@ def direction_forest(
         predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw",
     )
     data = assembler.transform(labelled.withColumn("_label_d", F.col("label").cast("double")))
-    model = forest.fit(data)
+    model = forest.fit(spread(data))
     scored = model.transform(data)
     return scored.withColumn("prediction", F.col("_pred").cast("int")).withColumn(
         "probability_up", vector_to_array("_prob")[1]

@@ -217,13 +217,13 @@ def direction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = model_ops.direction_forest(labels).withColumn(
         "_sell", exit_signal("price", "prev_price") == "SELL"
     )
-    extra = scored.groupBy("symbol").agg(
+    extra = [
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if("_sell").alias("sells"),
-    )
-    counts = classification_metrics(confusion_counts(scored, keys=["symbol"]))
-    return extra.join(counts, "symbol").select(
+    ]
+    counts = classification_metrics(confusion_counts(scored, keys=["symbol"], extra=extra))
+    return counts.select(
         "symbol", "rows", "positives", "sells", "tp", "tn", "fp", "fn",
         "accuracy", "precision", "recall", "f1",
     )
