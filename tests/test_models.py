@@ -18,9 +18,9 @@ from tickline.session import fresh_path
 from tickline.operators import models as model_ops
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 @pytest.fixture(scope="module")

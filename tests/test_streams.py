@@ -12,9 +12,9 @@ from tickline.sources.landed import read_table
 from tickline.streaming import feed as feed_ops
 
 
-@pytest.fixture(scope="module")
-def tables(data_root):
-    return f"{data_root}/sf0.01"
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return f"{data_root}/{request.param}"
 
 
 def test_pair_align_stream_equals_first_copies_joined_in_batch(spark, tables):
