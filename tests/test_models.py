@@ -53,6 +53,17 @@ def test_linear_fit_equals_numpy_least_squares(spark, tables, training, numpy_co
     assert _close(got["prediction"], expected, train[LABEL].abs().max())
 
 
+def test_least_squares_residuals_sum_to_zero(spark, tables, training):
+    got = models.linear_fit(spark, tables).toPandas()
+    residual = (got["BTC_close"] - got["prediction"]).sum()
+    assert abs(residual) <= 1e-6 * got["BTC_close"].abs().sum()
+
+
+def test_loading_a_missing_model_raises(spark):
+    with pytest.raises(Exception):
+        model_ops.load_model(fresh_path(spark, "never-saved"))
+
+
 def test_linear_predict_scores_test_rows_with_the_training_fit(spark, tables, training, numpy_coef):
     got = models.linear_predict(spark, tables).toPandas().sort_values("time_numeric")
     test = training[training["split"] == "test"]

@@ -193,11 +193,15 @@ def score_requests(requests: DataFrame, model_path: str) -> DataFrame:
 
 
 def request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trains and saves the close-price model from the landed candles, then
-    scores the queued requests with the saved copy."""
+    """Trains and saves the close-price model from the landed candles,
+    scores the queued requests with the saved copy and writes the results,
+    one row per request_id, reading them back from the written table."""
     path = fresh_path(spark, "close-model")
     model_ops.save_model(fit_on_train(training_from(spark, tables_dir)), path)
-    return score_requests(read_table(spark, tables_dir, "predict_requests"), path)
+    scored = score_requests(read_table(spark, tables_dir, "predict_requests"), path)
+    results = f"{path}_scored_requests"
+    scored.write.mode("overwrite").parquet(results)
+    return spark.read.schema(scored.schema).parquet(results)
 
 
 # -- direction forest ----------------------------------------------------------------
