@@ -4,12 +4,15 @@ computes over the whole feed."""
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from tickline.plans import live
 from tickline.sources.landed import read_table
 from tickline.streaming import feed as feed_ops
+from tickline.streaming import jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -58,3 +61,41 @@ def test_live_signals_score_every_complete_minute_once(spark, tables):
     assert minutes.exceptAll(got.select("time_numeric")).count() == 0
     assert got.where("BTC_buy_sell_signal != (BTC_close_prediction > BTC_close)").count() == 0
     assert got.where("BTC_close_prediction IS NULL OR BTC_buy_sell_signal IS NULL").count() == 0
+
+
+def _land_in_two_parts(spark, source: str, target: str):
+    """Copies the candle feed into a folder of part files: half of the
+    messages (by msg_id) first; returns a function that lands the rest."""
+    feed = read_table(spark, source, "kline_feed")
+    cut = feed.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY msg_id)").first()[0]
+    folder = f"{target}/kline_feed.parquet"
+    feed.where(F.col("msg_id") <= cut).write.mode("append").parquet(folder)
+    return lambda: feed.where(F.col("msg_id") > cut).write.mode("append").parquet(folder)
+
+
+def test_streams_resume_from_their_checkpoint_without_loss_or_repeats(spark, tables, scratch_dir):
+    landed = tempfile.mkdtemp(dir=scratch_dir)
+    land_rest = _land_in_two_parts(spark, tables, landed)
+    runs = {name: (f"{landed}/{name}", f"{landed}/{name}-ck") for name in ("bars", "live", "late")}
+
+    def run_all():
+        jobs.stream_closed_bars(spark, landed, *runs["bars"])
+        jobs.stream_live_table(spark, landed, *runs["live"])
+        jobs.stream_late_bars(spark, landed, *runs["late"])
+
+    run_all()
+    land_rest()
+    run_all()
+
+    once = tempfile.mkdtemp(dir=scratch_dir)
+    jobs.stream_closed_bars(spark, tables, f"{once}/bars", f"{once}/bars-ck")
+    jobs.stream_live_table(spark, tables, f"{once}/live", f"{once}/live-ck")
+    jobs.stream_late_bars(spark, tables, f"{once}/late", f"{once}/late-ck")
+
+    resumed = spark.read.parquet(runs["bars"][0])
+    assert resumed.count() == resumed.select("msg_id").distinct().count()
+    assert resumed.exceptAll(spark.read.parquet(f"{once}/bars")).count() == 0
+    assert spark.read.parquet(f"{once}/bars").exceptAll(resumed).count() == 0
+    for name, read in (("live", jobs.read_live), ("late", jobs.read_late_bars)):
+        a, b = read(spark, runs[name][0]), read(spark, f"{once}/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
