@@ -37,8 +37,12 @@ def training_from(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def historical_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """BTC/ETH one-minute feature table from landed candles."""
-    return bar_ops.historical_features(read_table(spark, tables_dir, "kline_bars"))
+    """BTC/ETH one-minute feature table from landed candles, written
+    partitioned by UTC date (a rerun replaces the dates it writes) and read
+    back."""
+    path = fresh_path(spark, "feature-table")
+    store_features(spark, bar_ops.historical_features(read_table(spark, tables_dir, "kline_bars")), path)
+    return read_partitions(spark, path, FEATURE_TABLE).select(*bar_ops.FEATURE_TABLE_COLUMNS)
 
 
 _PAIR_SQL = f"""
