@@ -173,3 +173,26 @@ def test_direction_report_counts_the_forest_rows(spark, tables):
             ((lab == 0) & (pred == 1)).sum(), ((lab == 1) & (pred == 0)).sum(),
         )
         assert got["accuracy"] == pytest.approx((lab == pred).mean())
+
+
+def test_horizon_report_equals_numpy_forecast_fit(spark, tables, training):
+    rows = training.assign(label=training[LABEL].shift(-1)).iloc[:-1].reset_index(drop=True)
+    cut = int(np.floor(0.8 * len(rows)))
+    split = np.where(np.arange(len(rows)) < cut, "train", "test")
+    train = rows[split == "train"]
+    coef, *_ = np.linalg.lstsq(_design(train), train["label"].to_numpy(dtype=float), rcond=None)
+    report = {r["split"]: r for r in models.horizon_report(spark, tables).collect()}
+    assert set(report) == {"train", "test"}
+    for name in ("train", "test"):
+        part = rows[split == name]
+        y, close = part["label"].to_numpy(dtype=float), part[LABEL].to_numpy(dtype=float)
+        pred = _design(part) @ coef
+        err = y - pred
+        got = report[name]
+        assert got["horizon"] == 1 and got["rows"] == len(part)
+        assert got["mae"] == pytest.approx(np.mean(np.abs(err)), rel=1e-5)
+        assert got["rmse"] == pytest.approx(np.sqrt(np.mean(err**2)), rel=1e-5)
+        assert got["r2"] == pytest.approx(1 - np.mean(err**2) / np.var(y), rel=1e-5, abs=1e-9)
+        held = np.concatenate([[0.0], (pred > close)[:-1].astype(float)])
+        profit = np.nansum(np.diff(close, prepend=np.nan) * held)
+        assert got["total_profit"] == pytest.approx(profit, rel=1e-6, abs=1e-6)

@@ -149,6 +149,16 @@ def horizon_labels(
 ) -> DataFrame:
     """label = BTC_close ``horizon`` rows later; rows without one are
     dropped and the chronological split is applied afresh."""
+    return horizon_training(training, horizon, fraction, bucket_ms).select(
+        "time_numeric", "BTC_close", "label", "split"
+    )
+
+
+def horizon_training(
+    training: DataFrame, horizon: int = 1, fraction: float = 0.8, bucket_ms: int = DAY_MS
+) -> DataFrame:
+    """Every training column plus label = BTC_close ``horizon`` rows later,
+    with rows lacking a label dropped and the split applied afresh."""
     ms = training.withColumn("_ms", F.col("time_numeric") * 1000)
     if horizon > 0:
         labelled = series_window(
@@ -161,4 +171,4 @@ def horizon_labels(
     return chronological_split(
         labelled.drop("split"), order=["time_numeric"], time_col="_ms", width=bucket_ms,
         fraction=fraction,
-    ).select("time_numeric", "BTC_close", "label", "split")
+    ).drop("_ms")

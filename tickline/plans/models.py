@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.operators import models as model_ops
+from tickline.operators import series
 from tickline.operators.evaluation import (
     classification_metrics,
     confusion_counts,
@@ -106,10 +107,11 @@ def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def split_report(scored: DataFrame) -> DataFrame:
-    """Per split: rows, mae, rmse, r2 and the long-or-flat backtest profit
-    (signal = prediction > close, held on the next row of the same split)."""
-    metrics = regression_metrics(scored, LABEL, "prediction", ["split"])
+def split_report(scored: DataFrame, label: str = LABEL) -> DataFrame:
+    """Per split: rows, mae, rmse, r2 of the prediction against ``label`` and
+    the long-or-flat backtest profit (signal = prediction > BTC close, held
+    on the next row of the same split)."""
+    metrics = regression_metrics(scored, label, "prediction", ["split"])
     signals = scored.select(
         "split", "time_numeric", F.col(LABEL).alias("close"),
         buy_signal("prediction", LABEL).alias("signal"),
@@ -132,6 +134,20 @@ def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_report(scored)
 
 
+def horizon_report(spark: SparkSession, tables_dir: str, horizon: int = 1) -> DataFrame:
+    """The close-price model refitted to forecast: the label is the BTC
+    close ``horizon`` rows later, so a buy signal (forecast above the
+    current close) is a real prediction.  Fits on the fresh chronological
+    train split, saves the model and reports both splits with the horizon."""
+    rows = materialize(series.horizon_training(training_from(spark, tables_dir), horizon))
+    model = model_ops.fit_close_model(rows.where(F.col("split") == "train"), label="label")
+    model_ops.save_model(model, fresh_path(spark, "horizon-model"))
+    scored = materialize(model_ops.predict(model, rows))
+    return split_report(scored, label="label").select(
+        F.lit(horizon).alias("horizon"), "split", "rows", "mae", "rmse", "r2", "total_profit"
+    )
+
+
 # -- request scoring -------------------------------------------------------------
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
