@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickline.plans import features, models
+from tickline.plans import features, models, trades
 from tickline.schemas import FEATURES, LABEL
 from tickline.session import fresh_path
 from tickline.operators import models as model_ops
@@ -196,3 +196,20 @@ def test_horizon_report_equals_numpy_forecast_fit(spark, tables, training):
         held = np.concatenate([[0.0], (pred > close)[:-1].astype(float)])
         profit = np.nansum(np.diff(close, prepend=np.nan) * held)
         assert got["total_profit"] == pytest.approx(profit, rel=1e-6, abs=1e-6)
+
+
+def test_direction_holdout_scores_only_the_later_trades(spark, tables):
+    labelled = trades.direction_label(spark, tables).toPandas()
+    labelled = labelled.sort_values(["symbol", "time", "trade_id"])
+    report = models.direction_holdout(spark, tables).toPandas().set_index("symbol")
+    assert set(report.index) == set(labelled["symbol"])
+    for symbol, rows in labelled.groupby("symbol"):
+        got = report.loc[symbol]
+        cut = int(np.floor(0.8 * len(rows)))
+        later = rows.iloc[cut:]
+        assert (got["train_rows"], got["rows"]) == (cut, len(later))
+        assert got["positives"] == (later["label"] == 1).sum()
+        assert got["tp"] + got["fn"] == got["positives"]
+        assert got["tp"] + got["tn"] + got["fp"] + got["fn"] == got["rows"]
+        if got["rows"]:
+            assert got["accuracy"] == pytest.approx((got["tp"] + got["tn"]) / got["rows"])

@@ -133,24 +133,41 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def direction_forest(
+def fit_direction_forest(
     labelled: DataFrame,
     features: Sequence[str] = ("time_numeric", "prev_price"),
     num_trees: int = 100,
     seed: int = 42,
-) -> DataFrame:
-    """Fits a random forest (default depth, bins and impurity) predicting
-    ``label`` and scores the same rows: prediction (0/1) and probability_up."""
-    assembler = VectorAssembler(
-        inputCols=list(features), outputCol="_dir_features", handleInvalid="skip"
-    )
-    forest = RandomForestClassifier(
-        featuresCol="_dir_features", labelCol="_label_d", numTrees=num_trees, seed=seed,
-        predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw",
+) -> PipelineModel:
+    """Random forest (default depth, bins and impurity) predicting ``label``
+    from ``features``; rows with a null feature are skipped."""
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(
+                inputCols=list(features), outputCol="_dir_features", handleInvalid="skip"
+            ),
+            RandomForestClassifier(
+                featuresCol="_dir_features", labelCol="_label_d", numTrees=num_trees, seed=seed,
+                predictionCol="_pred", probabilityCol="_prob", rawPredictionCol="_raw",
+            ),
+        ]
     )
-    data = assembler.transform(labelled.withColumn("_label_d", F.col("label").cast("double")))
-    model = forest.fit(spread(data))
-    scored = model.transform(data)
+    return pipeline.fit(spread(labelled.withColumn("_label_d", F.col("label").cast("double"))))
+
+
+def score_direction(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Adds prediction (0/1) and probability_up from a fitted direction forest."""
+    scored = model.transform(rows.withColumn("_label_d", F.col("label").cast("double")))
     return scored.withColumn("prediction", F.col("_pred").cast("int")).withColumn(
         "probability_up", vector_to_array("_prob")[1]
     ).drop("_dir_features", "_label_d", "_pred", "_prob", "_raw")
+
+
+def direction_forest(
+    labelled: DataFrame,
+    features: Sequence[str] = ("time_numeric", "prev_price"),
+    num_trees: int = 100,
+    seed: int = 42,
+) -> DataFrame:
+    """Fits the direction forest and scores the same rows."""
+    return score_direction(fit_direction_forest(labelled, features, num_trees, seed), labelled)

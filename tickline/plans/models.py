@@ -20,6 +20,7 @@ from tickline.operators.evaluation import (
     confusion_counts,
     regression_metrics,
 )
+from tickline.operators.sequence import HOUR_MS, chronological_split
 from tickline.operators.signals import buy_signal, exit_signal, with_positions
 from tickline.plans.features import _LAGGED_SQL, training_from
 from tickline.plans.trades import labelled_trades
@@ -247,3 +248,41 @@ def direction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "symbol", "rows", "positives", "sells", "tp", "tn", "fp", "fn",
         "accuracy", "precision", "recall", "f1",
     )
+
+
+def direction_holdout(spark: SparkSession, tables_dir: str, fraction: float = 0.8) -> DataFrame:
+    """Held-out quality of the direction forest per symbol.
+
+    Each symbol's labelled trades are split in (time, trade id) order: the
+    earliest ``floor(fraction * n)`` train, the rest test.  One forest is
+    fitted on all symbols' training rows and scored on the test rows only,
+    so the counts and metrics measure prediction of unseen later trades.
+    """
+    labels = labelled_trades(read_table(spark, tables_dir, "trade_history"))
+    rows = materialize(
+        chronological_split(
+            labels, keys=["symbol"], order=["time", "trade_id"],
+            time_col=F.unix_millis("time"), width=HOUR_MS, fraction=fraction,
+        )
+    )
+    train = rows.where(F.col("split") == "train")
+    model = model_ops.fit_direction_forest(train)
+    tested = model_ops.score_direction(model, rows.where(F.col("split") == "test"))
+    scored = tested.unionByName(train, allowMissingColumns=True).withColumn(
+        "_test", F.col("split") == "test"
+    )
+    test_lab = F.when(F.col("_test"), F.col("label"))
+    test_pred = F.when(F.col("_test"), F.col("prediction"))
+    counts = scored.groupBy("symbol").agg(
+        F.count_if(~F.col("_test")).alias("train_rows"),
+        F.count_if("_test").alias("rows"),
+        F.count_if(F.col("_test") & (F.col("label") == 1)).alias("positives"),
+        F.count_if((test_lab == 1) & (test_pred == 1)).alias("tp"),
+        F.count_if((test_lab == 0) & (test_pred == 0)).alias("tn"),
+        F.count_if((test_lab == 0) & (test_pred == 1)).alias("fp"),
+        F.count_if((test_lab == 1) & (test_pred == 0)).alias("fn"),
+    )
+    return classification_metrics(counts).select(
+        "symbol", "train_rows", "rows", "positives", "tp", "tn", "fp", "fn",
+        "accuracy", "precision", "recall", "f1",
+    )
