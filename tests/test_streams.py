@@ -6,10 +6,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tickline.plans import live
+from tickline.plans import features, live
 from tickline.sources.landed import read_table
 from tickline.streaming import feed as feed_ops
 from tickline.streaming import jobs
@@ -99,3 +100,21 @@ def test_streams_resume_from_their_checkpoint_without_loss_or_repeats(spark, tab
     for name, read in (("live", jobs.read_live), ("late", jobs.read_late_bars)):
         a, b = read(spark, runs[name][0]), read(spark, f"{once}/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_feature_drift_equals_a_pandas_join_of_both_paths(spark, tables):
+    live_rows = feed_ops.live_rows(read_table(spark, tables, "kline_feed")).toPandas()
+    history = features.historical_features(spark, tables).toPandas()
+    joined = live_rows.merge(history, on="time_numeric", suffixes=("_live", "_train"))
+    joined["date"] = pd.to_datetime(joined["time_numeric"], unit="s").dt.date
+    got = live.feature_drift(spark, tables).toPandas().set_index("date")
+    assert sorted(got.index) == sorted(joined["date"].unique())
+    for day, rows in joined.groupby("date"):
+        row = got.loc[day]
+        assert row["minutes"] == len(rows)
+        for f in ("BTC_price_change", "BTC_volatility", "ETH_price_change", "ETH_volatility"):
+            diff = (rows[f"{f}_live"] - rows[f"{f}_train"]).abs().mean()
+            expected = [diff, rows[f"{f}_live"].mean(), rows[f"{f}_train"].mean()]
+            actual = [row[f"{f}_abs_diff"], row[f"{f}_live_mean"], row[f"{f}_train_mean"]]
+            for a, e in zip(actual, expected):
+                assert (pd.isna(a) and pd.isna(e)) or a == pytest.approx(e, rel=1e-9, abs=1e-12)

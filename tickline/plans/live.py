@@ -564,3 +564,40 @@ FROM j
 WHERE (in_feed OR in_batch)
   AND NOT (in_feed AND in_batch AND feed_close IS NOT DISTINCT FROM batch_close)
 """
+
+
+# -- feature drift between the live and the training path ----------------------------------
+
+_DRIFT_FEATURES = [f"{a}_{m}" for a in ("BTC", "ETH") for m in ("price_change", "volatility")]
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: how far the live path's features drift from the training
+    path's on the same minutes.
+
+    The live rows carry the intrabar change ``(close - low) / low`` and range
+    ``high - low`` under the names the model was trained with as the
+    close-to-close return and three-row close range.  Minutes present in
+    both the live minute table (last received bars of the feed) and the
+    historical feature table are joined on their key; per day the job
+    reports the matched minutes and, per feature, the mean absolute
+    difference and the mean of each side (nulls ignored).
+    """
+    live_rows = feed_ops.live_rows(_feed(spark, tables_dir)).select(
+        "time_numeric", *[F.col(f).alias(f"live_{f}") for f in _DRIFT_FEATURES]
+    )
+    history = bar_ops.historical_features(read_table(spark, tables_dir, "kline_bars")).select(
+        "time_numeric", *[F.col(f).alias(f"train_{f}") for f in _DRIFT_FEATURES]
+    )
+    joined = live_rows.join(history, "time_numeric")
+    measures = []
+    for f in _DRIFT_FEATURES:
+        live_value, train_value = F.col(f"live_{f}"), F.col(f"train_{f}")
+        measures += [
+            F.avg(F.abs(live_value - train_value)).alias(f"{f}_abs_diff"),
+            F.avg(live_value).alias(f"{f}_live_mean"),
+            F.avg(train_value).alias(f"{f}_train_mean"),
+        ]
+    return joined.groupBy(utc_date(F.col("time_numeric") * 1000).alias("date")).agg(
+        F.count(F.lit(1)).alias("minutes"), *measures
+    )
