@@ -22,7 +22,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("module,job,const", list(_pairs()))
-@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, data_root, size, module, job, const):
     tables = f"{data_root}/{size}"
     got = getattr(module, job)(spark, tables).collect()
