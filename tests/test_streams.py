@@ -118,3 +118,23 @@ def test_feature_drift_equals_a_pandas_join_of_both_paths(spark, tables):
             actual = [row[f"{f}_abs_diff"], row[f"{f}_live_mean"], row[f"{f}_train_mean"]]
             for a, e in zip(actual, expected):
                 assert (pd.isna(a) and pd.isna(e)) or a == pytest.approx(e, rel=1e-9, abs=1e-12)
+
+
+def test_trade_capture_resumes_from_its_checkpoint(spark, tables, scratch_dir):
+    landed = tempfile.mkdtemp(dir=scratch_dir)
+    feed = read_table(spark, tables, "trade_feed")
+    cut = feed.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY msg_id)").first()[0]
+    folder = f"{landed}/trade_feed.parquet"
+    out, ck = f"{landed}/ticks", f"{landed}/ticks-ck"
+    feed.where(F.col("msg_id") <= cut).write.mode("append").parquet(folder)
+    jobs.stream_trade_ticks(spark, landed, out, ck)
+    feed.where(F.col("msg_id") > cut).write.mode("append").parquet(folder)
+    jobs.stream_trade_ticks(spark, landed, out, ck)
+
+    once = tempfile.mkdtemp(dir=scratch_dir)
+    jobs.stream_trade_ticks(spark, tables, f"{once}/ticks", f"{once}/ticks-ck")
+    resumed = jobs.read_trade_ticks(spark, out)
+    single = jobs.read_trade_ticks(spark, f"{once}/ticks")
+    assert resumed.count() == resumed.select("msg_id").distinct().count()
+    assert resumed.exceptAll(single).count() == 0 and single.exceptAll(resumed).count() == 0
+    assert single.count() > 0
