@@ -6,12 +6,16 @@ that links connect form a group.
 
 1.  One pass over the texts makes each document's MinHash samples.  Bands of
     samples become bucket keys: similar documents share a bucket with near
-    certainty.  All samples together are folded into an odd sketch, a bitmap
-    that flips one bit per sample; the number of bits in which two sketches
-    differ estimates a high similarity precisely.
+    certainty.  The smallest hashes of the set, a MinHash sample without
+    repetition, are folded into an odd sketch, a bitmap in which each flips
+    one bit.  What two documents share cancels, so the number of bits in
+    which their sketches differ gives the size of their difference: for
+    texts of up to BOTTOM shingles never too much and hardly less.
 2.  Documents with equal sets are one group from the start, and only their
     smallest document goes on.
-3.  In each bucket every document is paired with one centre.  Pairs whose
+3.  In each bucket every document is paired with one centre, the member that
+    shares the most buckets with others, as an original does among its
+    edited copies.  Pairs whose
     sketches agree are confirmed on the full shingle sets, and the confirmed
     links are connected.
 4.  Buckets that still hold several groups are searched again: each document
@@ -37,12 +41,16 @@ from tickline.llm.components import connected_components
 from tickline.llm.text import utf8
 from tickline.session import materialize
 
-SAMPLES = 256
-SKETCH_WORDS = 16  # of 64 bits
+#: Samples for bands, at most.
+SAMPLES = 128
+#: Smallest hashes in an odd sketch, and its size in words of 64 bits.
+BOTTOM = 1024
+SKETCH_WORDS = 32
 #: Chance that a pair right at the threshold shares no bucket.
 MISS = 1e-6
-#: Standard errors by which a sketch may understate a pair that is confirmed.
-MARGIN = 5
+#: Standard errors by which the sample of a longer text may overstate a
+#: difference that is still confirmed in full.
+MARGIN = 4
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _rng = np.random.default_rng(20240607)
@@ -71,18 +79,18 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     return np.unique(total)
 
 
-def _samples(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each of SAMPLES permutations."""
-    low, least = shingles.astype(np.uint32), np.full(SAMPLES, 2**32 - 1, np.uint32)
+def _samples(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest value of each of ``count`` permutations."""
+    low, least = shingles.astype(np.uint32), np.full(count, 2**32 - 1, np.uint32)
     for start in range(0, len(low), 1024):
-        part = (low[start : start + 1024, None] ^ _SHIFTS) * _FACTORS
+        part = (low[start : start + 1024, None] ^ _SHIFTS[:count]) * _FACTORS[:count]
         np.minimum(least, part.min(axis=0), out=least)
     return least
 
 
-def _sketch(samples: np.ndarray) -> np.ndarray:
-    """Every sample flips one bit, so samples that two documents share cancel."""
-    place = _mix(samples.astype(np.uint64) + np.arange(SAMPLES, dtype=np.uint64) * _GOLDEN) % np.uint64(64 * SKETCH_WORDS)
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity bitmap of the smallest hashes of a sorted set."""
+    place = _mix(shingles[:BOTTOM]) % np.uint64(64 * SKETCH_WORDS)
     odd = np.bincount(place.astype(np.int64), minlength=64 * SKETCH_WORDS).astype(np.uint8) & 1
     return np.packbits(odd).view(np.int64)
 
@@ -92,19 +100,11 @@ def band_shape(threshold: float) -> tuple[int, int]:
     bands that still find a pair at the threshold with a chance of 1 - MISS."""
     for rows in range(12, 0, -1):
         bands = math.ceil(math.log(MISS) / math.log1p(-(threshold**rows)))
-        if rows * bands <= SAMPLES // 2:
+        if rows * bands <= SAMPLES:
             return rows, bands
     return 1, SAMPLES
 
 
-def _most_differing_bits(threshold: float) -> int:
-    """Bits in which the sketches of a pair at the threshold differ at most."""
-    share = 1 - threshold + MARGIN * math.sqrt(threshold * (1 - threshold) / SAMPLES)
-    bits = 64 * SKETCH_WORDS
-    expected = bits / 2 * (1 - (1 - 2 / bits) ** (2 * SAMPLES * min(share, 1)))
-    return math.ceil(expected + math.sqrt(expected))
-
-
 def _signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     rows, bands = band_shape(threshold)
 
@@ -117,11 +117,10 @@ def _signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                 if not len(shingles):
                     out.append((0, None, None, None))
                     continue
-                samples = _samples(shingles)
                 keys = seeds
-                for band in samples[: rows * bands].astype(np.uint64).reshape(bands, rows).T:
+                for band in _samples(shingles, rows * bands).astype(np.uint64).reshape(bands, rows).T:
                     keys = _mix(keys * _GOLDEN + band)
-                out.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys.view(np.int64), _sketch(samples)))
+                out.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys.view(np.int64), _sketch(shingles)))
             n, same, keys, sketch = zip(*out) if out else ([],) * 4
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
@@ -164,34 +163,43 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "first-copies",
     )
     firsts = assigned.where("keys is not null")
-    members = firsts.select("doc_id", F.explode("keys").alias("key"), "sketch")
-    centres = members.groupBy("key").agg(
-        F.count(F.lit(1)).alias("members"), F.min(F.struct(F.xxhash64("doc_id").alias("rank"), "doc_id")).alias("centre")
-    ).where("members > 1").select(F.col("key").alias("centre_key"), F.col("centre.doc_id").alias("centre"))
-    shared = materialize(members.drop("sketch").join(centres, F.col("key") == F.col("centre_key")).select("key", "doc_id", "centre"), "buckets")
+    members = firsts.select("doc_id", F.explode("keys").alias("key"))
+    crowded = members.groupBy("key").agg(F.count(F.lit(1)).alias("crowd")).where("crowd > 1").withColumnRenamed("key", "of_key")
+    met = materialize(members.join(crowded, F.col("key") == F.col("of_key")).select("key", "doc_id", "crowd"), "met")
+    rank = met.groupBy(F.col("doc_id").alias("id")).agg(F.sum("crowd").alias("rank"))
+    centres = (
+        met.join(rank, F.col("doc_id") == F.col("id")).groupBy(F.col("key").alias("of_key"))
+        .agg(F.max(F.struct("rank", (-F.col("doc_id")).alias("id"))).alias("best"))
+        .select("of_key", (-F.col("best.id")).alias("centre"))
+    )
+    shared = materialize(met.join(centres, F.col("key") == F.col("of_key")).select("key", "doc_id", "centre"), "buckets")
 
-    sketches = firsts.select(F.col("doc_id").alias("id"), "sketch")
+    sketches = firsts.select(F.col("doc_id").alias("id"), F.struct("n_shingles", "sketch").alias("sketch"))
     pairs = materialize(
         shared.where("doc_id != centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
-        .join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-        .join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), "b")
+        .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
         .where(_agree("sketch_a", "sketch_b", percent)).select("a", "b"),
         "pairs",
     )
     links = _confirm(docs, pairs, words, percent)
     groups = connected_components(links)
 
-    grouped = _with_group(shared.select("key", "doc_id", "centre"), groups, "doc_id", "of")
-    grouped = materialize(_with_group(grouped, groups, "centre", "centre_of").join(sketches, F.col("doc_id") == F.col("id")).drop("id"), "members")
-    mixed = grouped.where("of != centre_of").select(
-        F.col("key").alias("outside_key"), F.col("doc_id").alias("a"), F.col("of").alias("of_a"), "centre_of", F.col("sketch").alias("sketch_a")
+    grouped = _with_group(shared, groups, "doc_id", "of")
+    grouped = materialize(_with_group(grouped, groups, "centre", "centre_of"), "members")
+    mixed = grouped.where("of != centre_of").select(F.col("key").alias("of_key")).distinct()
+    members = materialize(
+        grouped.join(mixed, F.col("key") == F.col("of_key"), "left_semi")
+        .join(sketches, F.col("doc_id") == F.col("id")).drop("id", "centre"),
+        "mixed-buckets",
     )
+    outside = members.where("of != centre_of").toDF("of_key", "a", "of_a", "centre_of_a", "sketch_a")
+    inside = members.toDF("key", "b", "of_b", "centre_of_b", "sketch_b")
     # Each pair once: of two documents outside the centre's group, the larger id searches.
     across = materialize(
-        mixed.join(
-            grouped.select("key", F.col("doc_id").alias("b"), F.col("of").alias("of_b"), F.col("sketch").alias("sketch_b")),
-            (F.col("outside_key") == F.col("key")) & (F.col("of_a") != F.col("of_b"))
-            & ((F.col("of_b") == F.col("centre_of")) | (F.col("a") > F.col("b"))) & _agree("sketch_a", "sketch_b", percent),
+        outside.join(
+            inside,
+            (F.col("of_key") == F.col("key")) & (F.col("of_a") != F.col("of_b"))
+            & ((F.col("of_b") == F.col("centre_of_b")) | (F.col("a") > F.col("b"))) & _agree("sketch_a", "sketch_b", percent),
         )
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         .join(pairs, ["a", "b"], "left_anti"),
@@ -207,8 +215,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def _agree(left: str, right: str, percent: int) -> Column:
-    differing = reduce(lambda x, y: x + y, [F.bit_count(F.get(left, F.lit(i)).bitwiseXOR(F.get(right, F.lit(i)))) for i in range(SKETCH_WORDS)])
-    return differing <= _most_differing_bits(percent / 100)
+    """Whether two sketches differ in no more bits than those of two sets
+    right at the threshold may.  Sets of a and b shingles then have
+    ``percent * (a + b) / (100 + percent)`` in common; a sample of the
+    smallest hashes sees the part below the lower of the two limits."""
+    a, b = F.col(left)["n_shingles"], F.col(right)["n_shingles"]
+    larger = F.greatest(a, b)
+    seen = percent / (100 + percent) * (a + b) * F.least(F.lit(1.0), BOTTOM / larger)
+    spread = F.when(larger > BOTTOM, 2 * MARGIN * F.sqrt(F.greatest(seen * (1 - seen / BOTTOM), F.lit(1.0)))).otherwise(0.0)
+    most = F.least(a, F.lit(BOTTOM)) + F.least(b, F.lit(BOTTOM)) - 2 * seen + spread
+    words = [F.bit_count(F.get(F.col(left)["sketch"], F.lit(i)).bitwiseXOR(F.get(F.col(right)["sketch"], F.lit(i)))) for i in range(SKETCH_WORDS)]
+    return (100 * F.least(a, b) >= percent * larger) & (reduce(lambda x, y: x + y, words) <= most + 0.001)
 
 
 def _with_group(members: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:

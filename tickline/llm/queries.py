@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickline.llm.lines import dedup_lines
+from tickline.llm.masked_lm import pseudo_likelihood
 from tickline.llm.mixing import mix_sources
 from tickline.llm.near_dup import near_duplicates
 from tickline.llm.packing import pack, piece_checksums
 from tickline.llm.quality import score_quality
 from tickline.llm.rules import apply_rules
+from tickline.llm.secrets import find_secrets, span_text
+from tickline.llm.top_k import top_k
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +74,24 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token sequences of equal length, one row per piece."""
     pieces = piece_checksums(pack(read(spark, tables_dir, "documents"), rank_file()))
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "boundary")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vectors most similar to every hundredth one."""
+    return top_k(read(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document."""
+    return pseudo_likelihood(read(spark, tables_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds secrets, by kind."""
+    found = find_secrets(read(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    known = span_text("spans", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(known.cast("binary"), 256).alias("base_sha256"), span_text("spans").alias("spans"), count(3).alias("n_random"),
+    )
