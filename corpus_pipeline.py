@@ -39,8 +39,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
     """Documents as often as the mix takes them: some not at all, others up
     to three times.  Rows that repeat an id follow their largest draw."""
     copies = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    taken = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

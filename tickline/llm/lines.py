@@ -26,7 +26,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
     Null or empty text is one empty line and comes back as empty text.  Each
     row counts as a document; rows that repeat a ``doc_id`` with the same
     text get the same result, and so do rows with a null id, which sorts
-    below all others.  Other columns pass through untouched.
+    below all others.  Other columns pass through untouched, whatever their
+    names; only ``n_lines`` and ``n_dropped`` replace columns of that name.
     """
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     text = F.coalesce("text", F.lit(""))
@@ -62,7 +63,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
     lines = F.split(text, "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size("all_lines") - 1), F.col("dropped_lines"))
     joined = (
-        docs.select(*columns)
+        docs.select("doc_id", "text", F.struct(*[c for c in columns if c != "text"]).alias("others"))
         .join(dropped, F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("digest")), "left")
         .withColumn("all_lines", lines)
         .withColumn("kept_lines", F.when(F.col("dropped_lines").isNotNull(), kept))
@@ -72,7 +73,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
         F.array_join(F.transform("kept_lines", lambda i: F.get("all_lines", i)), "\n"),
     ).otherwise(text)
     return joined.select(
-        *[rebuilt.alias("text") if c == "text" else F.col(c) for c in columns],
+        *[rebuilt.alias("text") if c == "text" else F.col("others")[c].alias(c) for c in columns],
         F.size("all_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("dropped_lines"), F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.text import SPACE_PATTERN, partition_sum, utf8
+from tickline.session import materialize
 
 GROUPS, MEMBERS = 32, 32
 TOKENS = GROUPS * MEMBERS
@@ -52,7 +53,7 @@ class Vocabulary(dict):
 def build_vocabulary(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """The most frequent words of all documents, and each token's count."""
     words = docs.select(F.explode(F.split(F.lower("text"), SPACE_PATTERN + "+")).alias("word")).where("word != ''")
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(TOKENS - BUCKETS).collect()
     rest = (counts.agg(F.sum("n")).first()[0] or 0) - sum(row.n for row in top)
     found = np.full(TOKENS, 1 + rest / BUCKETS)

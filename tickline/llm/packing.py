@@ -93,7 +93,8 @@ def pack(docs: DataFrame, rank_file: str, length: int = 1024, end_id: int = 0) -
         tokens.groupBy("part").agg(F.sum("doc_tokens").alias("total"))
         .select("part", "total", F.coalesce(F.sum("total").over(up_to), F.lit(0)).alias("base"))
     )
-    placed = tokens.join(bases, "part").select("doc_id", "ids", (F.col("base") + F.col("before")).alias("at"), "base", "total")
+    # One small row per task of the first pass; without the hint the tokens would be shuffled.
+    placed = tokens.join(F.broadcast(bases), "part").select("doc_id", "ids", (F.col("base") + F.col("before")).alias("at"), "base", "total")
     schema = pa.schema([
         ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()), ("doc_tokens", pa.int64()),
         ("sequence_id", pa.int64()), ("offset", pa.int64()), ("boundary", pa.bool_()),

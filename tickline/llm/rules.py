@@ -22,13 +22,14 @@ WINDOW = 5
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` without ``text``, plus per document ``n_words``,
+    """``docs`` without ``text``, in the struct ``others``, plus per document ``n_words``,
     ``word_chars`` (characters in words), ``n_symbols`` (of ``#*$%&|<>``),
     ``n_lines`` (lines with a word), ``n_dup_lines`` (those that equal an
     earlier line) and ``n_repeat_words`` (words inside five-word windows that occur more than
     once in the text).  Null text has no words."""
     measures = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
-    rest = [c for c in docs.columns if c != "text" and c not in measures]
+    rest = ["others"]
+    docs = docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
     bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
     words = docs.select(
         *rest,
@@ -92,27 +93,28 @@ def apply_rules(
 
     A document is kept unless ``base_failed`` or its host's rate is above
     ``max_host_rate``; the other rules count against the host only.  Null is
-    a host of its own.  An empty table gives an empty result.
+    a host of its own.  An empty table gives an empty result.  Results replace
+    columns of ``docs`` with their names.
     """
     measured = measure(docs)
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     noisy = (100 * F.col("n_symbols") > max_symbol_percent * F.col("word_chars")) | (
         100 * F.col("n_dup_lines") > max_dup_line_percent * F.col("n_lines")
     )
-    added = ["base_failed", "rule_failed", "host_rate", "kept"]
-    measured = materialize(
-        measured.drop(*added).withColumn("base_failed", base).withColumn("rule_failed", base | noisy), "rules"
-    )
-    hosts = measured.groupBy(F.col(host).alias("of_host")).agg(
+    measured = materialize(measured.withColumn("base_failed", base).withColumn("rule_failed", base | noisy), "rules")
+    hosts = measured.groupBy(F.col("others")[host].alias("of_host")).agg(
         F.count(F.lit(1)).alias("of_docs"), F.sum(F.col("rule_failed").cast("long")).alias("of_failed")
     )
     alpha, beta = _beta_prior(hosts)
     rates = hosts.select("of_host", ((F.col("of_failed") + alpha) / (F.col("of_docs") + alpha + beta)).alias("host_rate"))
-    return (
-        measured.join(rates, F.col(host).eqNullSafe(F.col("of_host")), "left")
+    judged = (
+        measured.join(rates, F.col("others")[host].eqNullSafe(F.col("of_host")), "left")
         .drop("of_host")
         .withColumn("kept", ~F.col("base_failed") & (F.col("host_rate") <= max_host_rate))
     )
+    results = [c for c in judged.columns if c != "others"]
+    others = [c for c in docs.columns if c != "text" and c not in results]
+    return judged.select(*[F.col("others")[c].alias(c) for c in others], *results)
 
 
 def _beta_prior(hosts: DataFrame) -> tuple[float, float]:
