@@ -44,12 +44,12 @@ def bar_trades(spark: SparkSession):
 
 
 SAMPLE_TRADES = [
-    (5891933, "BTCUSDT", "95105.83000000", "0.00390000", "370.91273700", 1735475154753, True, True),
-    (5891934, "BTCUSDT", "95105.83000000", "0.00010000", "9.51058300", 1735475157292, True, True),
-    (5891935, "BTCUSDT", "95105.83000000", "0.00395000", "375.66802850", 1735475157292, True, True),
-    (1119631, "ETHBTC", "0.03579000", "0.08970000", "0.00321036", 1735474923864, False, True),
-    (1119632, "ETHBTC", "0.03577000", "0.09420000", "0.00336953", 1735474934411, False, True),
-    (1119633, "ETHBTC", "0.03577000", "0.12670000", "0.00453205", 1735475026478, False, True),
+    (701, "BTCUSDT", "50000.00000000", "0.50000000", "25000.00000000", 1767323045006, True, True),
+    (702, "BTCUSDT", "50000.00000000", "0.10000000", "5000.00000000", 1767323046007, True, True),
+    (703, "BTCUSDT", "50000.00000000", "0.20000000", "10000.00000000", 1767323046007, True, True),
+    (301, "ETHBTC", "0.05000000", "2.00000000", "0.10000000", 1767322800008, False, True),
+    (302, "ETHBTC", "0.04000000", "1.00000000", "0.04000000", 1767322801009, False, True),
+    (303, "ETHBTC", "0.04000000", "3.00000000", "0.12000000", 1767322901010, False, True),
 ]
 
 

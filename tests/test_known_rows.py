@@ -144,8 +144,8 @@ def test_trade_times_convert_to_utc_milliseconds(spark):
         "symbol", F.timestamp_millis("trade_time").alias("time"), "trade_id"
     ).collect()
     first = {s: min(r["time"] for r in rows if r["symbol"] == s) for s in ("BTCUSDT", "ETHBTC")}
-    assert first["BTCUSDT"] == dt.datetime(2024, 12, 29, 12, 25, 54, 753000)
-    assert first["ETHBTC"] == dt.datetime(2024, 12, 29, 12, 22, 3, 864000)
+    assert first["BTCUSDT"] == dt.datetime(2026, 1, 2, 3, 4, 5, 6000)
+    assert first["ETHBTC"] == dt.datetime(2026, 1, 2, 3, 0, 0, 8000)
 
 
 def test_trades_sharing_a_millisecond_are_ordered_by_id(spark):
@@ -153,12 +153,12 @@ def test_trades_sharing_a_millisecond_are_ordered_by_id(spark):
         "trade_id", "symbol", "trade_time", parse_decimal("price").alias("price")
     )
     labels = direction_labels(trades).where("symbol = 'BTCUSDT'").orderBy("trade_id").collect()
-    assert [r["trade_id"] for r in labels] == [5891934, 5891935]
+    assert [r["trade_id"] for r in labels] == [702, 703]
 
 
 @pytest.mark.parametrize(
     "text,value",
-    [("95105.83000000", 95105.83), (" 1.5 ", 1.5), ("0.00000000", 0.0), ("1e3", 1000.0),
+    [("95105.83000000", 95105.83), (" 1.5 ", 1.5), ("\t2.5\n", 2.5), ("0.00000000", 0.0), ("1e3", 1000.0),
      ("", None), ("abc", None), ("NaN", None), ("Infinity", None), (None, None), ("1d", None)],
 )
 def test_decimal_text_parsing(spark, text, value):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickline.schemas import CANDLE_MESSAGE, TRADE_MESSAGE
 
@@ -31,7 +32,7 @@ def decode_candle(payload: Column | str) -> Column:
     """Candle envelope ``{"stream", "data": {"e", "E", "s", "k": {...}}}`` as
     a struct with data.event, data.symbol and data.k.open_ms / close_ms for
     the case-colliding keys; the bar's o, c, h, l, v, x keep their names."""
-    return F.from_json(_col(payload), CANDLE_MESSAGE).cast(CANDLE_FIELDS)
+    return _decode(payload, CANDLE_MESSAGE, CANDLE_FIELDS)
 
 
 # Field names given to the decoded trade message, in schema order.  The
@@ -46,12 +47,32 @@ def decode_trade(payload: Column | str) -> Column:
     """Trade message ``{"e", "E", "s", "t", "p", "q", "T", "m", "M"}`` as a
     struct of event, event_ms, symbol, trade_id, price, qty, trade_ms,
     buyer_maker and best_match."""
-    return F.from_json(_col(payload), TRADE_MESSAGE).cast(TRADE_FIELDS)
+    return _decode(payload, TRADE_MESSAGE, TRADE_FIELDS)
 
 
 def is_json(payload: Column | str) -> Column:
-    """True when the text is well-formed JSON."""
-    return F.try_parse_json(_col(payload)).isNotNull()
+    """True when the whole text is one well-formed JSON value.
+
+    The parser stops after a complete value and ignores what follows, so the
+    text is parsed inside an array and inside an object: trailing text breaks
+    at least one of them.
+    """
+    payload = _col(payload)
+    in_array = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), payload, F.lit("}")))
+    return in_array.isNotNull() & in_object.isNotNull()
+
+
+def _decode(payload: Column | str, schema: T.StructType, fields: str) -> Column:
+    """The message as ``fields``, null unless it is the whole text.
+
+    Parsed as the only element of an array, a message with text after it is
+    malformed or has company; only a stray closing bracket needs a look.
+    """
+    payload = _col(payload)
+    text = F.when(~payload.rlike(r"\]\s*$"), F.concat(F.lit("["), payload, F.lit("]")))
+    parsed = F.from_json(text, T.ArrayType(schema)).cast(f"array<{fields}>")
+    return F.get(F.get(F.filter(F.array(parsed), lambda found: F.size(found) == 1), F.lit(0)), F.lit(0))
 
 
 def is_closed_candle(msg: Column) -> Column:

@@ -32,7 +32,7 @@ def parse_decimal(c: Column | str) -> Column:
 
     Surrounding white space is ignored and zero stays 0.0.
     """
-    text = F.trim(_col(c))
+    text = F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
     value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return finite_or_null(value)
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickline.schemas import FEATURES, LABEL
-from tickline.session import spread
 
 RAW_VECTOR = "raw_features"
 SCALED_VECTOR = "scaled_features"
@@ -138,9 +137,16 @@ def fit_direction_forest(
     features: Sequence[str] = ("time_numeric", "prev_price"),
     num_trees: int = 100,
     seed: int = 42,
+    partitions: int = 32,
 ) -> PipelineModel:
     """Random forest (default depth, bins and impurity) predicting ``label``
-    from ``features``; rows with a null feature are skipped."""
+    from ``features``; rows with a null feature are skipped.
+
+    The forest draws its samples per partition, so the rows are always dealt
+    by ``trade_id`` into ``partitions`` parts and sorted within each: the
+    same rows give the same forest, however they were stored.  Raise the
+    number for inputs whose parts would not fit a task.
+    """
     pipeline = Pipeline(
         stages=[
             VectorAssembler(
@@ -152,7 +158,8 @@ def fit_direction_forest(
             ),
         ]
     )
-    return pipeline.fit(spread(labelled.withColumn("_label_d", F.col("label").cast("double"))))
+    dealt = labelled.repartition(partitions, "trade_id").sortWithinPartitions("trade_id")
+    return pipeline.fit(dealt.withColumn("_label_d", F.col("label").cast("double")))
 
 
 def score_direction(model: PipelineModel, rows: DataFrame) -> DataFrame:

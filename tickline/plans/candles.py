@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timezone
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ from tickline.operators import series
 from tickline.plans.oracle import clean_bars_sql, decimal_sql, ms_timestamp_sql
 from tickline.session import fresh_path
 from tickline.sources.landed import read_table
-from tickline.sources.sinks import read_partitions, write_partitions
+from tickline.sources.sinks import merge_into, read_partitions, write_partitions
 
 
 def _ms(value: datetime) -> int:
@@ -104,20 +106,21 @@ CANDLE_TABLE = T.StructType(
     ]
 )
 
+# What the stored table keeps besides, to merge later downloads and to report on it.
+STORED_CANDLES = T.StructType(
+    [
+        *CANDLE_TABLE.fields[:-1], T.StructField("landed_at", T.TimestampType()),
+        T.StructField("bad_price", T.BooleanType()), CANDLE_TABLE.fields[-1],
+    ]
+)
+
 _PRICES = ["open", "high", "low", "close", "volume"]
 
 
 def candle_table(bars: DataFrame) -> DataFrame:
-    """Deduplicated, typed candles (latest landing per symbol and minute)
-    with their UTC date; the unused ``ignore`` field is not read."""
-    latest = bar_ops.latest_landing(
-        bars,
-        [
-            *_PRICES, "close_time", "quote_asset_volume", "number_of_trades",
-            "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume",
-        ],
-    )
-    typed = latest.select(
+    """Typed candles with their UTC date, when they landed and whether a
+    price text did not parse; the unused ``ignore`` field is not read."""
+    return bars.select(
         "symbol",
         epoch_ms_to_timestamp("open_time").alias("timestamp"),
         *[parse_decimal(c).alias(c) for c in _PRICES],
@@ -127,23 +130,24 @@ def candle_table(bars: DataFrame) -> DataFrame:
         parse_decimal("taker_buy_base_asset_volume").alias("taker_buy_base_asset_volume"),
         parse_decimal("taker_buy_quote_asset_volume").alias("taker_buy_quote_asset_volume"),
         utc_date("open_time").alias("date"),
-        *[
-            (F.col(c).isNotNull() & parse_decimal(c).isNull()).alias(f"_bad_{c}")
-            for c in _PRICES
-        ],
+        "landed_at",
+        reduce(or_, [F.col(c).isNotNull() & parse_decimal(c).isNull() for c in _PRICES]).alias("bad_price"),
     )
-    return typed
 
 
 def ingest_candles(spark: SparkSession, bars: DataFrame, table_path: str) -> DataFrame:
-    """Writes the candle table partitioned by date (a rerun replaces the
-    dates it writes) and a validation summary per date next to it: bars,
-    and bars whose landed price text did not parse.  Returns the summary."""
-    typed = candle_table(bars)
-    bad_any = F.greatest(*[F.col(f"_bad_{c}").cast("int") for c in _PRICES])
-    write_partitions(typed.select(*[f.name for f in CANDLE_TABLE.fields]), table_path, ["date"])
-    summary = typed.groupBy("date").agg(
-        F.count(F.lit(1)).alias("bars"), F.sum(bad_any).alias("bars_with_bad_price")
+    """Merges bars into the candle table partitioned by date: of each symbol
+    and minute the latest landing stays, in this download or an earlier one.
+    Returns a validation summary per date, written next to the table: bars,
+    and bars whose landed price text did not parse."""
+    values = [f.name for f in STORED_CANDLES.fields if f.name not in ("symbol", "timestamp", "date")]
+    latest = F.max(F.struct("landed_at", *[c for c in values if c != "landed_at"]))
+    merge_into(
+        spark, candle_table(bars), table_path, keys=["symbol", "timestamp"], partition_col="date",
+        merge=[latest[c].alias(c) for c in values], schema=STORED_CANDLES,
+    )
+    summary = read_partitions(spark, table_path, STORED_CANDLES).groupBy("date").agg(
+        F.count(F.lit(1)).alias("bars"), F.sum(F.col("bad_price").cast("int")).alias("bars_with_bad_price")
     )
     write_partitions(summary, f"{table_path}_validation", ["date"])
     return spark.read.parquet(f"{table_path}_validation")

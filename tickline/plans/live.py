@@ -511,24 +511,20 @@ def reconcile(feed_bars: DataFrame, clean: DataFrame) -> DataFrame:
     """Symbol-minutes where the stored feed bar and the downloaded bar
     disagree or one is missing, within each symbol's feed span.
 
-    The span is expanded to every minute with ``sequence``, per symbol
-    (bounded by the symbol's span in minutes, not by the data volume).
+    Both sides are matched by one outer join; downloaded bars outside the
+    span, one row per symbol, are left out before it.
     """
     spans = feed_bars.groupBy("symbol").agg(
         F.min("time_numeric").alias("lo"), F.max("time_numeric").alias("hi")
     )
-    minutes = spans.select(
-        "symbol", F.explode(F.sequence("lo", "hi", F.lit(60).cast("long"))).alias("time_numeric")
-    )
     batch = clean.select(
         "symbol", epoch_seconds("open_time").alias("time_numeric"), F.col("close").alias("batch_close"),
         F.lit(True).alias("_in_batch"),
-    )
+    ).join(spans, "symbol").where(F.col("time_numeric").between(F.col("lo"), F.col("hi"))).drop("lo", "hi")
     feed = feed_bars.select("symbol", "time_numeric", F.col("close").alias("feed_close"), F.lit(True).alias("_in_feed"))
-    joined = minutes.join(feed, ["symbol", "time_numeric"], "left").join(batch, ["symbol", "time_numeric"], "left")
+    joined = feed.join(batch, ["symbol", "time_numeric"], "full")
     status = (
-        F.when(F.col("_in_feed").isNull() & F.col("_in_batch").isNull(), F.lit(None))
-        .when(F.col("_in_batch").isNull(), F.lit("feed_only"))
+        F.when(F.col("_in_batch").isNull(), F.lit("feed_only"))
         .when(F.col("_in_feed").isNull(), F.lit("batch_only"))
         .when(~F.col("feed_close").eqNullSafe(F.col("batch_close")), F.lit("differs"))
     )

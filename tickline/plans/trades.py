@@ -20,7 +20,7 @@ from tickline.operators.signals import direction_labels, exit_signal as exit_exp
 from tickline.plans.oracle import decimal_sql, ms_timestamp_sql
 from tickline.session import fresh_path
 from tickline.sources.landed import read_table
-from tickline.sources.sinks import export_json, read_partitions, write_partitions
+from tickline.sources.sinks import export_json, merge_into, read_partitions, write_partitions
 
 
 def _trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +34,12 @@ def distinct_trades(trades: DataFrame) -> DataFrame:
 
 def typed_trades(trades: DataFrame) -> DataFrame:
     """Distinct trades with decimal text parsed and the time as a timestamp."""
-    return distinct_trades(trades).select(
+    return typed(distinct_trades(trades))
+
+
+def typed(trades: DataFrame) -> DataFrame:
+    """Landed trades with decimal text parsed and the time as a timestamp."""
+    return trades.select(
         "trade_id",
         "symbol",
         parse_decimal("price").alias("price"),
@@ -55,12 +60,13 @@ _DISTINCT_TRADES_SQL = "SELECT DISTINCT * FROM trade_history"
 def latest_trades(trades: DataFrame, n: int = 1000) -> DataFrame:
     """Per symbol, the ``n`` latest distinct trades by (trade_time, trade_id).
 
-    The per-symbol limit runs before the shuffle (partial window group
-    limit), so a busy symbol sends at most ``n`` rows per task.
+    The per-symbol limit runs before the first shuffle (partial window group
+    limit): copies of a trade share its rank and are removed from the few
+    rows that are left.
     """
     w = Window.partitionBy("symbol").orderBy(F.col("trade_time").desc(), F.col("trade_id").desc())
-    ranked = typed_trades(trades).withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= n).select(
+    ranked = typed(trades).withColumn("rank", F.dense_rank().over(w))
+    return ranked.where(F.col("rank") <= n).dropDuplicates(["trade_id"]).select(
         "trade_id", "symbol", "price", "qty", "quote_qty", "time", "is_buyer_maker",
         "is_best_match", F.col("rank").cast("int"),
     )
@@ -106,12 +112,16 @@ TRADE_COLUMNS = [
 def ingest_trades(
     spark: SparkSession, trades: DataFrame, table_path: str, quarantine_path: str
 ) -> None:
-    """Writes distinct typed trades partitioned by symbol and UTC date (a
-    rerun replaces the partitions it writes), and the trades with a null or
+    """Merges typed trades into the table partitioned by symbol and UTC date,
+    one row per trade id however often it was downloaded, and the trades with a null or
     non-positive price, with the same columns, to a quarantine table read
     from the written one (the price filter is pushed to its scan)."""
-    typed = typed_trades(trades).withColumn("date", utc_date("trade_time"))
-    write_partitions(typed.select(*[f.name for f in TRADE_TABLE.fields]), table_path, ["symbol", "date"])
+    values = [f.name for f in TRADE_TABLE.fields if f.name not in ("trade_id", "symbol", "date")]
+    merge_into(
+        spark, typed(trades).withColumn("date", utc_date("trade_time")), table_path,
+        keys=["trade_id"], also_by=["symbol"], partition_col="date",
+        merge=[F.max(F.struct(*values))[c].alias(c) for c in values], schema=TRADE_TABLE,
+    )
     written = read_partitions(spark, table_path, TRADE_TABLE)
     bad = written.where(F.col("price").isNull() | (F.col("price") <= 0))
     write_partitions(bad, quarantine_path, ["symbol", "date"])

@@ -53,17 +53,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    Iterative fits (one pass per tree level) run one task per input
-    partition; a small input read from few files would leave most cores
-    idle.  A large input already has more partitions and is returned as it
-    is, without a shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    return df.repartition(parallelism)

@@ -78,8 +78,11 @@ def merge_into(
     partition_col: str,
     merge: Sequence[Column],
     schema: T.StructType,
+    also_by: Sequence[str] = (),
 ) -> None:
-    """Upserts ``updates`` into the table at ``path``.
+    """Upserts ``updates`` into the table at ``path``, which is created if
+    there is none.  The table is partitioned by ``also_by`` and then
+    ``partition_col``.
 
     ``merge`` are aggregate columns that combine the stored row and the
     update rows of one key (for example ``max(struct(version, ...))``);
@@ -88,16 +91,23 @@ def merge_into(
     updates are read and rewritten.
     """
     updates = updates.select(*[f.name for f in schema.fields])
-    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not touched:
+    parts = [*also_by, partition_col]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        found = rows.groupBy(*dict.fromkeys([*keys, *parts])).agg(*merge)
+        return found.select(*[f.name for f in schema.fields])
+
+    if not table_exists(spark, path):
+        create_table(spark, path, schema, parts)
+        write_partitions(merged(updates), path, parts)
         return
-    combined = updates
-    if table_exists(spark, path):
-        stored = read_partitions(spark, path, schema).where(F.col(partition_col).isin(touched))
-        combined = stored.unionByName(updates)
-    merged = combined.groupBy(*keys, partition_col).agg(*merge)
-    merged = merged.select(*[f.name for f in schema.fields])
-    write_partitions(materialize(merged, "merge"), path, [partition_col])
+    updates = materialize(updates, "updates")
+    touched = updates.select(*parts).distinct()
+    dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    stored = read_partitions(spark, path, schema).where(F.col(partition_col).isin(dates))
+    if also_by:
+        stored = stored.join(touched, parts, "left_semi").select(*updates.columns)
+    write_partitions(materialize(merged(stored.unionByName(updates)), "merge"), path, parts)
 
 
 def export_json(df: DataFrame, path: str, partition_col: str) -> None:

@@ -38,7 +38,9 @@ from tickline.streaming.state import (
     pair_history,
 )
 
-LATENESS = "10 minutes"
+# A bar exactly ten minutes behind the newest is not late yet; rows at the
+# watermark itself would be dropped.
+LATENESS = "10 minutes 1 millisecond"
 LATENESS_MS = 10 * 60_000
 
 
