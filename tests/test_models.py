@@ -213,3 +213,25 @@ def test_direction_holdout_scores_only_the_later_trades(spark, tables):
         assert got["tp"] + got["tn"] + got["fp"] + got["fn"] == got["rows"]
         if got["rows"]:
             assert got["accuracy"] == pytest.approx((got["tp"] + got["tn"]) / got["rows"])
+
+
+def test_walk_forward_equals_numpy_refits(spark, tables, training):
+    rows = training.assign(label=training[LABEL].shift(-1)).iloc[:-1]
+    got = models.walk_forward_report(spark, tables).toPandas().set_index("block")
+    assert sorted(got.index) == [2, 3, 4, 5]
+    for k in got.index:
+        lo, hi = (k - 1) * len(rows) // 5, k * len(rows) // 5
+        past, test = rows[:lo], rows[lo:hi]
+        coef, *_ = np.linalg.lstsq(_design(past), past["label"].to_numpy(), rcond=None)
+        forecast = _design(test) @ coef
+        error, moved = forecast - test["label"], test["label"] - test[LABEL]
+        assert tuple(got.loc[k, ["train_rows", "test_rows", "start_time"]]) == (lo, hi - lo, test["time_numeric"].iloc[0])
+        expected = [error.abs().mean(), (error**2).mean() ** 0.5, moved.abs().mean(), moved[forecast > test[LABEL]].sum()]
+        assert np.allclose(got.loc[k, ["mae", "rmse", "naive_mae", "total_profit"]].astype(float), expected, rtol=1e-5)
+
+
+def test_walk_forward_without_history(spark, training):
+    """No rows give no blocks; two rows leave the second with one row to fit on."""
+    rows = spark.createDataFrame(training.assign(label=1.0)[["time_numeric", "label", LABEL, *FEATURES]].head(2))
+    assert models.walk_forward(rows.where("false")).count() == 0
+    assert [(r.block, r.train_rows, r.test_rows) for r in models.walk_forward(rows).sort("block").collect()] == [(3, None, 1), (5, 1, 1)]

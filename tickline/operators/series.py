@@ -159,16 +159,20 @@ def horizon_training(
 ) -> DataFrame:
     """Every training column plus label = BTC_close ``horizon`` rows later,
     with rows lacking a label dropped and the split applied afresh."""
-    ms = training.withColumn("_ms", F.col("time_numeric") * 1000)
-    if horizon > 0:
-        labelled = series_window(
-            ms, keys=[], order=["time_numeric"], time_col="_ms", width=bucket_ms,
-            compute=lambda f, w: f.withColumn("label", F.lead("BTC_close", horizon).over(w)),
-            forward=horizon,
-        ).where(F.col("label").isNotNull())
-    else:
-        labelled = ms.withColumn("label", F.col("BTC_close"))
+    labelled = later_close(training, horizon, bucket_ms).drop("split")
     return chronological_split(
-        labelled.drop("split"), order=["time_numeric"], time_col="_ms", width=bucket_ms,
+        labelled, order=["time_numeric"], time_col=F.col("time_numeric") * 1000, width=bucket_ms,
         fraction=fraction,
-    ).drop("_ms")
+    )
+
+
+def later_close(rows: DataFrame, horizon: int = 1, bucket_ms: int = DAY_MS) -> DataFrame:
+    """``rows`` with label = BTC_close ``horizon`` rows later; rows lacking
+    one are dropped."""
+    if horizon == 0:
+        return rows.withColumn("label", F.col("BTC_close"))
+    return series_window(
+        rows, keys=[], order=["time_numeric"], time_col=F.col("time_numeric") * 1000, width=bucket_ms,
+        compute=lambda f, w: f.withColumn("label", F.lead("BTC_close", horizon).over(w)),
+        forward=horizon,
+    ).where(F.col("label").isNotNull())

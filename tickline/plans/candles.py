@@ -24,12 +24,14 @@ from tickline.functions.numbers import parse_decimal
 from tickline.functions.times import (
     epoch_ms_to_timestamp,
     epoch_seconds as seconds_expr,
+    floor_div,
     iso_utc_text,
     parse_iso_timestamp,
     utc_date,
 )
 from tickline.operators import bars as bar_ops
 from tickline.operators import series
+from tickline.operators.sequence import series_window
 from tickline.plans.oracle import clean_bars_sql, decimal_sql, ms_timestamp_sql
 from tickline.session import fresh_path
 from tickline.sources.landed import read_table
@@ -391,3 +393,60 @@ WITH c AS ({clean_bars_sql(["close"])})
 SELECT symbol, timestamp, close, close - lag(close) OVER o + 0.0 AS diff
 FROM c {_SYMBOL_WINDOW}
 """
+
+
+# -- gaps ------------------------------------------------------------------------
+
+MINUTE_MS = 60_000
+
+
+def missing_minutes(bars: DataFrame) -> DataFrame:
+    """Per symbol the unbroken runs of minutes without a final, priced bar,
+    between its first and its last landed bar.
+
+    A bar counts if its latest landing came after the bar had closed, with a
+    close above 0.  A run is what lies between two neighbouring bars that
+    count, so no minute grid is built; a marker before each symbol's first
+    minute and one after its last close the runs at either end.
+    """
+    bars = bars.where(F.col("symbol").isNotNull() & F.col("open_time").isNotNull())
+    minute = floor_div("open_time", MINUTE_MS)
+    latest = bar_ops.latest_landing(bars.withColumn("landed", F.unix_micros("landed_at")), ["landed", "close_time", "close"])
+    final = (F.col("landed") > F.col("close_time") * 1000) & (parse_decimal("close") > 0)
+    ends = bars.groupBy("symbol").agg(F.min(minute).alias("first"), F.max(minute).alias("last")).select(
+        "symbol", F.explode(F.array(F.col("first") - 1, F.col("last") + 1)).alias("minute")
+    )
+    covered = latest.where(final).select("symbol", minute.alias("minute"), "open_time").unionByName(
+        ends.withColumn("open_time", F.col("minute") * MINUTE_MS)
+    )
+    stepped = series_window(
+        covered, keys=["symbol"], order=["minute", "open_time"], time_col="minute", width=24 * 60,
+        compute=lambda f, w: f.withColumn("minutes", F.col("minute") - F.lag("minute", 1).over(w) - 1), back=1,
+    )
+    return stepped.where(F.col("minutes") > 0).select(
+        "symbol",
+        epoch_ms_to_timestamp((F.col("minute") - F.col("minutes")) * MINUTE_MS).alias("start_time"),
+        epoch_ms_to_timestamp((F.col("minute") - 1) * MINUTE_MS).alias("end_time"),
+        "minutes",
+    )
+
+
+def candle_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of each symbol's history that must be downloaded again."""
+    return missing_minutes(_bars(spark, tables_dir))
+
+
+CANDLE_BACKFILL_SQL = f"""
+WITH latest AS (
+  SELECT symbol, open_time // {MINUTE_MS} AS minute, close_time, landed_at, {decimal_sql("close")} AS close FROM kline_bars
+  QUALIFY row_number() OVER (PARTITION BY symbol, open_time ORDER BY landed_at DESC) = 1
+),
+grid AS (SELECT symbol, unnest(range(min(minute), max(minute) + 1)) AS minute FROM latest GROUP BY symbol),
+missing AS (
+  SELECT symbol, minute, minute - row_number() OVER (PARTITION BY symbol ORDER BY minute) AS run
+  FROM grid ANTI JOIN (SELECT symbol, minute FROM latest WHERE close > 0 AND epoch_us(landed_at) > close_time * 1000) USING (symbol, minute)
+)
+SELECT symbol, {ms_timestamp_sql(f"min(minute) * {MINUTE_MS}")} AS start_time,
+  {ms_timestamp_sql(f"max(minute) * {MINUTE_MS}")} AS end_time, count(*) AS minutes
+FROM missing GROUP BY symbol, run
+"""

@@ -22,12 +22,12 @@ from tickline.operators import models as model_ops
 from tickline.operators.sequence import DAY_MS, series_window
 from tickline.operators.signals import buy_signal
 from tickline.plans.features import training_from
-from tickline.plans.models import fit_on_train
+from tickline.plans.models import answer_requests, fit_on_train
 from tickline.plans.oracle import clean_bars_sql, decimal_sql, ms_timestamp_sql
 from tickline.plans.predictions import latest_scores
-from tickline.schemas import FEATURES
+from tickline.schemas import FEATURES, PAIR
 from tickline.session import fresh_path, materialize
-from tickline.sources.landed import read_table
+from tickline.sources.landed import read_table, stream_table
 from tickline.sources.sinks import merge_into, table_exists
 from tickline.streaming import feed as feed_ops
 from tickline.streaming import jobs
@@ -505,6 +505,117 @@ def live_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_signals(spark, signals_path).select(*SIGNAL_COLUMNS)
 
 
+def neighbour_features(live: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Complete live minutes with the trained change and range features and,
+    per asset, the closes one and three complete minutes later (``next_``)
+    and earlier (``past_``)."""
+    complete = live.where(F.col("BTC_close").isNotNull() & F.col("ETH_close").isNotNull()).select(
+        "time_numeric", *[f"{a}_{m}" for a in PAIR for m in ("close", "volume")]
+    )
+
+    def compute(f, w):
+        columns = {}
+        for a in PAIR:
+            close = F.col(f"{a}_close")
+            one, two = F.lag(close, 1).over(w), F.lag(close, 2).over(w)
+            columns[f"{a}_price_change"] = safe_divide(close, one) - 1
+            columns[f"{a}_volatility"] = F.when(two.isNotNull(), F.greatest(close, one, two) - F.least(close, one, two))
+            for n in (1, 3):
+                columns[f"{a}_next_{n}"] = F.lead(close, n).over(w)
+                columns[f"{a}_past_{n}"] = F.lag(close, n).over(w)
+        return f.withColumns(columns)
+
+    return _with_ratio(series_window(
+        complete, keys=[], order=["time_numeric"], time_col=F.col("time_numeric") * 1000, width=bucket_ms,
+        compute=compute, back=3, forward=3,
+    ))
+
+
+def score_both_ways(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Predictions of ``neighbour_features`` rows with forward-looking lags
+    and with true ones.  Minutes lacking a feature are dropped; those without
+    three earlier minutes have no true prediction."""
+    lags = [(a, n) for a in PAIR for n in (1, 3)]
+    ahead = rows.withColumns({f"{a}_lag_{n}": F.col(f"{a}_next_{n}") for a, n in lags}).na.drop(subset=FEATURES)
+    ahead = model_ops.predict(model, ahead, "BTC_close_prediction")
+    both = model_ops.predict(
+        model, ahead.withColumns({f"{a}_lag_{n}": F.coalesce(f"{a}_past_{n}", F.lit(0.0)) for a, n in lags}), "live_prediction"
+    )
+    return both.select(
+        "time_numeric", "BTC_close", "BTC_ETH_ratio", "BTC_close_prediction",
+        buy_signal("BTC_close_prediction", "BTC_close").alias("BTC_buy_sell_signal"),
+        F.when(F.col("BTC_past_3").isNotNull(), F.col("live_prediction")).alias("live_prediction"),
+    ).withColumn("drift", F.col("BTC_close_prediction") - F.col("live_prediction"))
+
+
+def serving_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live minutes scored with the live path's original, forward-looking
+    lags, and how far each prediction drifts from the one with true lags.
+
+    The feed is drained into the live table first.  Scores come from that
+    table, so late and revised bars count and batches leave no trace; they
+    are written back onto the minutes they belong to.
+    """
+    model = fit_on_train(training_from(spark, tables_dir))
+    path = live_table(spark, tables_dir)
+    live = feed_ops.live_rows_from_state(jobs.read_live(spark, path))
+    scored = materialize(score_both_ways(model, neighbour_features(live)), "serving-scores")
+    write_back_scores(spark, scored.withColumn("open_time", F.col("time_numeric") * 1000), path)
+    return scored
+
+
+# -- requests ------------------------------------------------------------------------------------
+
+ANSWERS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField(
+            "answer",
+            T.StructType(
+                [
+                    T.StructField("client", T.StringType()),
+                    T.StructField("BTC_close_prediction", T.DoubleType()),
+                    T.StructField("error", T.StringType()),
+                ]
+            ),
+        ),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
+def stream_answers(
+    spark: SparkSession, tables_dir: str, model_path: str, path: str, checkpoint: str,
+    max_files: int | None = None, every: str | None = None,
+):
+    """Answers requests as they arrive, keyed by request and arrival: copies
+    and replayed batches leave one answer."""
+    requests = stream_table(spark, tables_dir, "predict_requests", max_files)
+    answers = answer_requests(model_ops.load_model(model_path), requests).select(
+        "request_id", "received_at", F.struct("client", "BTC_close_prediction", "error").alias("answer"),
+        utc_date(F.unix_millis("received_at")).alias("date"),
+    )
+
+    def store(batch: DataFrame, _id: int) -> None:
+        merge_into(
+            spark, batch, path, keys=["request_id", "received_at"], partition_col="date",
+            merge=[F.max("answer").alias("answer")], schema=ANSWERS,
+        )
+
+    return jobs._batch_sink(answers, store, checkpoint, every)
+
+
+def stream_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed close-price request answered from the stream with the
+    saved model's prediction or an error."""
+    model_path = fresh_path(spark, "close-model")
+    model_ops.save_model(fit_on_train(training_from(spark, tables_dir)), model_path)
+    out, ck = _run(spark, "answers")
+    stream_answers(spark, tables_dir, model_path, out, ck)
+    return spark.read.schema(ANSWERS).parquet(out).select("request_id", "received_at", "answer.*")
+
+
 # -- reconciliation ------------------------------------------------------------------------------
 
 def reconcile(feed_bars: DataFrame, clean: DataFrame) -> DataFrame:

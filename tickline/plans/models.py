@@ -10,9 +10,10 @@ the session's checkpoint folder.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickline.functions.messages import is_json
 from tickline.operators import models as model_ops
 from tickline.operators import series
 from tickline.operators.evaluation import (
@@ -20,7 +21,7 @@ from tickline.operators.evaluation import (
     confusion_counts,
     regression_metrics,
 )
-from tickline.operators.sequence import HOUR_MS, chronological_split
+from tickline.operators.sequence import DAY_MS, HOUR_MS, chronological_split, with_row_index
 from tickline.operators.signals import buy_signal, exit_signal, with_positions
 from tickline.plans.features import _LAGGED_SQL, training_from
 from tickline.plans.trades import labelled_trades
@@ -149,6 +150,47 @@ def horizon_report(spark: SparkSession, tables_dir: str, horizon: int = 1) -> Da
     )
 
 
+def walk_forward(rows: DataFrame, blocks: int = 5) -> DataFrame:
+    """The close-price model refitted as history grows.
+
+    ``rows`` (features, BTC_close and ``label``) are cut by time into
+    ``blocks`` equal parts.  Each part after the first is forecast by a model
+    fitted on all rows before it, and measured against predicting no change.
+    Rows with a null feature are counted but neither fitted nor forecast.
+    """
+    placed = with_row_index(
+        rows, keys=[], order=["time_numeric"], time_col=F.col("time_numeric") * 1000, width=DAY_MS,
+        index_col="_at", total_col="_n",
+    )
+    passed = [(F.col("_at") >= F.floor(F.col("_n") * k / blocks)).cast("int") for k in range(1, blocks)]
+    dealt = materialize(placed.withColumn("block", sum(passed, F.lit(1))).drop("_at", "_n"), "blocks")
+    spans = materialize(
+        dealt.groupBy("block").agg(
+            F.count(F.lit(1)).alias("test_rows"), F.min("time_numeric").alias("start_time"),
+            F.avg(F.abs(F.col("BTC_close") - F.col("label"))).alias("naive_mae"),
+        ).withColumn("train_rows", F.sum("test_rows").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))),
+        "spans",
+    ).where("block > 1")
+    scored = dealt.where("false").withColumn("prediction", F.lit(None).cast("double"))
+    for (k,) in spans.where("train_rows > 0").select("block").collect():
+        model = model_ops.fit_close_model(dealt.where(F.col("block") < k), label="label")
+        scored = scored.unionByName(model_ops.predict(model, dealt.where(F.col("block") == k)))
+    error = F.col("prediction") - F.col("label")
+    gain = F.when(F.col("prediction") > F.col("BTC_close"), F.col("label") - F.col("BTC_close"))
+    errors = scored.groupBy("block").agg(
+        F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"), F.sum(gain).alias("gain")
+    )
+    return spans.join(errors, "block", "left").select(
+        "block", "train_rows", "test_rows", "start_time", "mae", "rmse", "naive_mae",
+        F.coalesce("gain", F.lit(0.0)).alias("total_profit"),
+    )
+
+
+def walk_forward_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well next-minute BTC forecasts hold up over four later stretches."""
+    return walk_forward(series.later_close(training_from(spark, tables_dir)))
+
+
 # -- request scoring -------------------------------------------------------------
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -164,7 +206,7 @@ def parse_requests(requests: DataFrame, features: list[str] = FEATURES) -> DataF
     or not a JSON number).  Feature columns hold the values, 0.0 where the
     request is invalid (its prediction is discarded).
     """
-    parsed = requests.withColumn("_body", F.try_parse_json("body")).withColumn(
+    parsed = requests.withColumn("_body", F.when(is_json("body"), F.try_parse_json("body"))).withColumn(
         "_features", F.try_variant_get("_body", "$.features", "map<string,variant>")
     )
     values = parsed.withColumn(
@@ -200,8 +242,13 @@ def score_requests(requests: DataFrame, model_path: str) -> DataFrame:
     first = requests.groupBy("request_id").agg(
         F.min(F.struct("received_at", "client", "body")).alias("_r")
     ).select("request_id", "_r.received_at", "_r.client", "_r.body")
-    model = model_ops.load_model(model_path)
-    scored = model_ops.predict(model, parse_requests(first))
+    return answer_requests(model_ops.load_model(model_path), first)
+
+
+def answer_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """Every request with the model's prediction or an error; works on tables
+    and on streams."""
+    scored = model_ops.predict(model, parse_requests(requests))
     return scored.select(
         "request_id", "received_at", "client",
         F.when(F.col("error").isNull(), F.col("prediction")).alias("BTC_close_prediction"),

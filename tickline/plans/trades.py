@@ -15,7 +15,7 @@ from tickline.functions.messages import decode_trade, is_trade
 from tickline.functions.numbers import parse_decimal
 from tickline.functions.symbols import asset_code as code_expr
 from tickline.functions.times import epoch_ms_to_timestamp as ms_to_ts
-from tickline.functions.times import iso_utc_millis_text, utc_date
+from tickline.functions.times import floor_div, iso_utc_millis_text, utc_date
 from tickline.operators.signals import direction_labels, exit_signal as exit_expr
 from tickline.plans.oracle import decimal_sql, ms_timestamp_sql
 from tickline.session import fresh_path
@@ -369,3 +369,55 @@ SELECT 'history' AS source, symbol, trade_id, {ms_timestamp_sql("trade_time")} A
 UNION ALL
 SELECT 'feed', symbol, trade_id, {ms_timestamp_sql("trade_time")}, price FROM feed
 """
+
+
+# -- candles ------------------------------------------------------------------
+
+def candles_from_trades(trades: DataFrame, width_ms: int = 60_000) -> DataFrame:
+    """Candles of ``width_ms`` per symbol from landed trades, with the columns
+    of the candle table.
+
+    Trades without a price above 0 are left out, and an unreadable quantity
+    counts as 0.  A busy symbol is aggregated before the shuffle, and its
+    minutes spread over tasks.
+    """
+    priced = typed_trades(trades).where(F.col("price") > 0).withColumn("start", floor_div("trade_time", width_ms) * width_ms)
+    at = F.struct("trade_time", "trade_id")
+    taken = F.col("is_buyer_maker") == F.lit(False)
+
+    def total(quantity: str, of=F.lit(True)):
+        return F.sum(F.when(of, F.coalesce(quantity, F.lit(0.0))).otherwise(0.0))
+
+    return priced.groupBy("symbol", "start").agg(
+        F.min_by("price", at).alias("open"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.max_by("price", at).alias("close"),
+        total("qty").alias("volume"), total("quote_qty").alias("quote_asset_volume"),
+        F.count(F.lit(1)).alias("number_of_trades"),
+        total("qty", taken).alias("taker_buy_base_asset_volume"),
+        total("quote_qty", taken).alias("taker_buy_quote_asset_volume"),
+    ).select(
+        "symbol", ms_to_ts("start").alias("timestamp"), "open", "high", "low", "close", "volume",
+        (F.col("start") + width_ms - 1).alias("close_time"), "quote_asset_volume", "number_of_trades",
+        "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", utc_date("start").alias("date"),
+    )
+
+
+def trade_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute candles of every traded symbol, for the candle jobs."""
+    return candles_from_trades(_trades(spark, tables_dir))
+
+
+TRADE_CANDLES_SQL = f"""
+WITH t AS (
+  SELECT symbol, trade_id, trade_time, trade_time // 60000 * 60000 AS start, NOT is_buyer_maker AS taken,
+    {decimal_sql("price")} AS price, coalesce({decimal_sql("qty")}, 0) AS qty, coalesce({decimal_sql("quote_qty")}, 0) AS quote
+  FROM ({_DISTINCT_TRADES_SQL})
+)
+SELECT symbol, {ms_timestamp_sql("start")} AS timestamp, first(price ORDER BY trade_time, trade_id) AS open,
+  max(price) AS high, min(price) AS low, last(price ORDER BY trade_time, trade_id) AS close, sum(qty) AS volume,
+  start + 59999 AS close_time, sum(quote) AS quote_asset_volume, count(*) AS number_of_trades,
+  coalesce(sum(qty) FILTER (WHERE taken), 0) AS taker_buy_base_asset_volume,
+  coalesce(sum(quote) FILTER (WHERE taken), 0) AS taker_buy_quote_asset_volume,
+  CAST({ms_timestamp_sql("start")} AS DATE) AS date
+FROM t WHERE price > 0 GROUP BY symbol, start
+"""

@@ -5,11 +5,10 @@ offsets, file sinks commit each micro-batch exactly once, and the keyed
 upserts (``foreachBatch`` + :func:`tickline.sources.sinks.merge_into`) use
 latest-version-wins merges, so a replayed micro-batch changes nothing.
 
-``run_until_drained`` runs a query with the ``availableNow`` trigger: it
-processes everything landed so far (in as many micro-batches as the
-source options ask for) and stops, which is how a bounded replay or a
-scheduled incremental run works.  A continuously running deployment uses
-the same builders with a processing-time trigger.
+By default a job processes everything landed so far (in as many
+micro-batches as the source options ask for) and stops: a bounded replay or
+a scheduled incremental run.  With ``every``, an interval such as
+``"10 seconds"``, it returns at once and keeps running.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickline.functions.messages import decode_trade, is_trade
 from tickline.functions.numbers import parse_decimal
@@ -44,26 +43,23 @@ LATENESS = "10 minutes 1 millisecond"
 LATENESS_MS = 10 * 60_000
 
 
-def run_until_drained(query: StreamingQuery) -> StreamingQuery:
+def _start(writer: DataStreamWriter, every: str | None, path: str | None = None) -> StreamingQuery:
+    if every:
+        return writer.trigger(processingTime=every).start(path)
+    query = writer.trigger(availableNow=True).start(path)
     query.awaitTermination()
     return query
 
 
-def _file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by=()) -> StreamingQuery:
+def _file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by=(), every: str | None = None) -> StreamingQuery:
     writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return run_until_drained(writer.trigger(availableNow=True).start(path))
+    return _start(writer, every, path)
 
 
-def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str):
-    query = (
-        df.writeStream.foreachBatch(fn)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return run_until_drained(query)
+def _batch_sink(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None) -> StreamingQuery:
+    return _start(df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint), every)
 
 
 def _candle_stream(spark: SparkSession, tables_dir: str, max_files: int | None) -> DataFrame:
@@ -74,23 +70,23 @@ def _candle_stream(spark: SparkSession, tables_dir: str, max_files: int | None)
 
 def stream_closed_bars(
     spark: SparkSession, tables_dir: str, out: str, checkpoint: str,
-    symbols=None, max_files: int | None = None,
+    symbols=None, max_files: int | None = None, every: str | None = None,
 ) -> StreamingQuery:
     """Closed-bar messages, one row each, appended to a Parquet table."""
     bars = feed_ops.closed_bars(_candle_stream(spark, tables_dir, max_files), symbols)
-    return _file_sink(bars, "parquet", out, checkpoint)
+    return _file_sink(bars, "parquet", out, checkpoint, every=every)
 
 
 def stream_bar_features(
-    spark: SparkSession, tables_dir: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, out: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Long-form live feature rows of every closed bar, appended to Parquet."""
     rows = feed_ops.bar_features(feed_ops.closed_bars(_candle_stream(spark, tables_dir, max_files)))
-    return _file_sink(rows, "parquet", out, checkpoint)
+    return _file_sink(rows, "parquet", out, checkpoint, every=every)
 
 
 def stream_trade_ticks(
-    spark: SparkSession, tables_dir: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, out: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Trade ticks (msg_id, trade_id, ISO time text, price) written as JSON
     Lines, one folder per symbol."""
@@ -103,7 +99,7 @@ def stream_trade_ticks(
         iso_utc_millis_text("m.trade_ms").alias("time"),
         parse_decimal("m.price").alias("price"),
     )
-    return _file_sink(ticks, "json", out, checkpoint, partition_by=["symbol"])
+    return _file_sink(ticks, "json", out, checkpoint, partition_by=["symbol"], every=every)
 
 
 TICK_FILES = T.StructType(
@@ -169,11 +165,11 @@ def upsert_late_bars(spark: SparkSession, bars: DataFrame, path: str) -> None:
 
 
 def stream_late_bars(
-    spark: SparkSession, tables_dir: str, path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, path: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Every closed bar of every symbol upserted by (symbol, minute)."""
     bars = feed_ops.closed_bars(_candle_stream(spark, tables_dir, max_files))
-    return _batch_sink(bars, lambda df, _id: upsert_late_bars(spark, df, path), checkpoint)
+    return _batch_sink(bars, lambda df, _id: upsert_late_bars(spark, df, path), checkpoint, every=every)
 
 
 def read_late_bars(spark: SparkSession, path: str) -> DataFrame:
@@ -246,12 +242,12 @@ def upsert_live(spark: SparkSession, updates: DataFrame, path: str) -> None:
 
 def stream_live_table(
     spark: SparkSession, tables_dir: str, path: str, checkpoint: str,
-    assets: dict[str, str] = PAIR, max_files: int | None = None,
+    assets: dict[str, str] = PAIR, max_files: int | None = None, every: str | None = None,
 ) -> StreamingQuery:
     """Closed pair bars upserted into the live minute table."""
     bars = feed_ops.closed_bars(_candle_stream(spark, tables_dir, max_files), list(assets.values()))
     updates = feed_ops.live_updates(bars, assets)
-    return _batch_sink(updates, lambda df, _id: upsert_live(spark, df, path), checkpoint)
+    return _batch_sink(updates, lambda df, _id: upsert_live(spark, df, path), checkpoint, every=every)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
@@ -276,7 +272,7 @@ def _pair_bars(spark: SparkSession, tables_dir: str, max_files: int | None, asse
 
 
 def stream_first_pairs(
-    spark: SparkSession, tables_dir: str, out: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession, tables_dir: str, out: str, checkpoint: str, max_files: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """BTC/ETH minutes joined as they arrive; the first copy of each bar counts."""
     bars = _pair_bars(spark, tables_dir, max_files)
@@ -288,7 +284,7 @@ def stream_first_pairs(
         epoch_ms_to_timestamp("open_time").alias("timestamp"),
         "BTC_close", "BTC_volume", "ETH_close", "ETH_volume",
     )
-    return _file_sink(rows, "parquet", out, checkpoint)
+    return _file_sink(rows, "parquet", out, checkpoint, every=every)
 
 
 def history_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
