@@ -23,10 +23,11 @@ def test_examples_give_back_every_turn(spark):
 
 @pytest.mark.parametrize("n,spread", [(7, 1.0), (900, 1.0), (900, 0.0)])
 def test_search_is_exact(spark, n, spread):
-    """Equal vectors, which tie, and unusable ones included."""
+    """Equal vectors, which tie, repeated rows and unusable ones included."""
     dice = np.random.default_rng(n)
     vectors = (dice.normal(size=(n, 12)) * spread + (np.arange(n)[:, None] % 5)) / 4
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(1000, None), (1100, [1.0] * 11 + [float("nan")]), (1200, [None] * 12)]
+    rows += rows[: n // 2]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
     found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k.top_k(table, F.col("vec_id") % 100 == 0).collect()}
     whole = np.floor(1024 * vectors).astype(np.int64)

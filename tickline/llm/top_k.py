@@ -33,16 +33,16 @@ _ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 def quantised(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and ``floor(SCALE * x)`` of up to ``rows`` vectors of one length,
     by id.  Vectors that are null, or hold null or non-finite components, and
-    rows without an id take no part."""
+    rows without an id take no part.  Rows repeated in a batch count once."""
     for batch in batches:
-        usable: dict[int, list] = {}
+        usable: dict[int, dict] = {}
         for key, vector in zip(batch["id"].to_pylist(), batch["vector"].to_numpy(zero_copy_only=False)):
             if key is not None and vector is not None and len(vector):
                 scaled = np.floor(SCALE * np.asarray(vector, np.float64))
                 if np.isfinite(scaled).all():
-                    usable.setdefault(len(scaled), []).append((key, scaled))
-        for found in usable.values():
-            found.sort(key=lambda x: x[0])
+                    usable.setdefault(len(scaled), {})[key, scaled.tobytes()] = scaled
+        for distinct in usable.values():
+            found = sorted(((key, scaled) for (key, _), scaled in distinct.items()), key=lambda x: x[0])
             for start in range(0, len(found), rows):
                 ids, vectors = zip(*found[start : start + rows])
                 yield np.array(ids, np.int64), np.array(vectors).astype(np.int64)
@@ -78,7 +78,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
 
     Blocks of queries meet every block of the index, each in a task of its
     own, and send on ``k`` rows per query.  Vectors match those of their own
-    length; a row never matches its own id.
+    length; a row never matches its own id.  Repeated rows count once, and an
+    id with several vectors takes part with each.
     """
     spark = vectors.sparkSession
     columns = [F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector")]
@@ -111,7 +112,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, id_column: str = "v
     finally:
         spark.conf.set(_ARROW_ROWS, before)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+    return best.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("vec_id").alias(id_column), "score"
     )
 
@@ -122,7 +123,8 @@ def search(block: dict, k: int) -> pa.RecordBatch:
     query_ids = np.frombuffer(block["query_ids"], np.int64)
     queries = np.frombuffer(block["queries"], np.int64).reshape(len(query_ids), -1)
     packed = np.frombuffer(block["slices"], np.uint8).reshape(len(lowest), block["bits"], -1)
-    near = _boundary(packed.view(np.uint64), queries, len(ids), k + 1)
+    own_rows = int(np.unique(ids, return_counts=True)[1].max())
+    near = _boundary(packed.view(np.uint64), queries, len(ids), k + own_rows)
     planes = np.unpackbits(packed, axis=2, count=len(ids), bitorder="little")
     values = lowest[:, None] + sum(planes[:, b].astype(np.int64) << b for b in range(block["bits"]))
     out = []
