@@ -6,16 +6,13 @@ many tasks as there are buckets, and a hot key (one symbol holding a third
 of all rows) is split across its buckets instead of landing in one task.
 
 Rows near a bucket edge need rows of neighbouring buckets.  For a window
-that looks ``back`` rows behind and ``forward`` rows ahead, the last
-``back`` rows of each bucket are copied into the next ``back`` non-empty
-buckets and the first ``forward`` rows into the previous ``forward``
-non-empty ones.  Because every non-empty bucket holds at least one row,
-those copies always contain the rows a frame can reach, even when buckets
-are short or empty.  Only the edge rows are recomputed with their copies;
-the interior rows keep the values of the single full pass.
-
-The ordered list of buckets is the only thing ordered across the whole
-series, and it has one row per bucket.
+that looks ``back`` rows behind and ``forward`` rows ahead, every bucket gets
+copies of the ``back`` rows before it and the ``forward`` rows after it, and
+the window runs once over rows and copies.
+
+The copies come from a list with one row per bucket, which holds the
+bucket's outermost rows.  It is the only thing ordered across the whole
+series, and each map task sends it no more than those few rows per bucket.
 """
 
 from __future__ import annotations
@@ -29,8 +26,6 @@ from tickline.functions.times import floor_div
 
 BUCKET = "_bucket"
 _RN = "_rn"
-_RND = "_rnd"
-_SEQ = "_bseq"
 _OWN = "_own"
 _OFFSET = "_offset"
 _TOTAL = "_total"
@@ -54,30 +49,22 @@ def bucket_window(keys: Sequence[str], order: Sequence[str | Column]) -> WindowS
     return Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order))
 
 
-def _bucket_sequence(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per non-empty bucket with its position in the key's series.
-
-    The aggregate runs on the rows already partitioned by (keys, bucket),
-    so it adds no shuffle of the rows; only the bucket list is ordered.
-    """
-    buckets = ranked.groupBy(*keys, BUCKET).agg(F.max(_RN).alias("_n")).drop("_n")
-    return buckets.withColumn(
-        _SEQ, F.row_number().over(Window.partitionBy(*keys).orderBy(BUCKET))
-    )
-
-
-def _copies(
-    rows: DataFrame, seq: DataFrame, keys: Sequence[str], steps: int, direction: int
+def _neighbours(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], reach: int, ahead: bool
 ) -> DataFrame:
-    """Copies of ``rows`` placed into the next (direction=+1) or previous
-    (direction=-1) ``steps`` non-empty buckets of the same key."""
-    src = rows.join(seq, [*keys, BUCKET]).withColumn(
-        "_step", F.explode(F.sequence(F.lit(1), F.lit(steps)))
-    )
-    src = src.withColumn(_SEQ, F.col(_SEQ) + F.col("_step") * F.lit(direction)).drop(
-        "_step", BUCKET
-    )
-    return src.join(seq, [*keys, _SEQ]).drop(_SEQ).withColumn(_OWN, F.lit(False))
+    """For every non-empty bucket, copies of the ``reach`` rows before it in
+    its key's series, or after it if ``ahead``."""
+    columns = rows.columns
+    outermost = Window.partitionBy(*keys, BUCKET).orderBy(*_order_cols(order, descending=not ahead))
+    edges = rows.withColumn(_RN, F.row_number().over(outermost)).where(F.col(_RN) <= reach)
+    # Nearest row first, as seen from the neighbouring buckets.
+    near = F.sort_array(F.collect_list(F.struct(_RN, F.struct(*columns).alias("row"))))
+    buckets = edges.groupBy(*keys, BUCKET).agg(near.alias("_near"))
+    series = Window.partitionBy(*keys).orderBy(F.col(BUCKET).desc() if ahead else F.col(BUCKET).asc())
+    around = F.reverse(F.collect_list("_near").over(series.rowsBetween(-reach, -1)))
+    nearest = buckets.select(BUCKET, F.slice(F.flatten(around), 1, reach).alias("_near"))
+    copies = nearest.select(F.col(BUCKET).alias("_to"), F.explode("_near.row").alias("row"))
+    return copies.select(*[F.col("_to").alias(c) if c == BUCKET else F.col("row")[c].alias(c) for c in columns])
 
 
 def series_window(
@@ -101,28 +88,15 @@ def series_window(
     """
     keys = list(keys)
     w = bucket_window(keys, order)
-    whole = Window.partitionBy(*keys, BUCKET)
-    ranked = (
-        _bucketed(df, time_col, width)
-        .withColumn(_RN, F.row_number().over(w))
-        .withColumn(_RND, F.count(F.lit(1)).over(whole) - F.col(_RN) + 1)
-    )
-    full = compute(ranked, w)
+    rows = _bucketed(df, time_col, width)
     if back == 0 and forward == 0:
-        return full.drop(BUCKET, _RN, _RND)
-
-    reach = back + forward
-    inner = full.where((F.col(_RN) > back) & (F.col(_RND) > forward))
-    seq = _bucket_sequence(ranked, keys)
-    edge = ranked.where((F.col(_RN) <= reach) | (F.col(_RND) <= reach)).withColumn(
-        _OWN, (F.col(_RN) <= back) | (F.col(_RND) <= forward)
-    )
-    if back:
-        edge = edge.unionByName(_copies(ranked.where(F.col(_RND) <= back), seq, keys, back, +1))
-    if forward:
-        edge = edge.unionByName(_copies(ranked.where(F.col(_RN) <= forward), seq, keys, forward, -1))
-    fixed = compute(edge, w).where(F.col(_OWN)).drop(_OWN)
-    return inner.unionByName(fixed).drop(BUCKET, _RN, _RND)
+        return compute(rows, w).drop(BUCKET)
+    everything = rows.withColumn(_OWN, F.lit(True))
+    for reach, ahead in ((back, False), (forward, True)):
+        if reach:
+            copies = _neighbours(rows, keys, order, reach, ahead)
+            everything = everything.unionByName(copies.withColumn(_OWN, F.lit(False)))
+    return compute(everything, w).where(F.col(_OWN)).drop(BUCKET, _OWN)
 
 
 def with_row_index(

@@ -181,13 +181,16 @@ LATEST_BEFORE = datetime(2026, 3, 1, 1, 0, 0)
 
 def latest_bars_before(bars: DataFrame, before_ms: int, k: int = 3) -> DataFrame:
     """Per symbol, the k clean bars with the greatest open time strictly
-    before ``before_ms``; rank 1 is the newest."""
-    clean = bar_ops.clean_bars(bars.where(F.col("open_time") < F.lit(before_ms)), ["close"])
-    w = Window.partitionBy("symbol").orderBy(F.col("open_time").desc())
-    return (
-        clean.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("symbol", "timestamp", "close", F.col("rank").cast("int"))
+    before ``before_ms``; rank 1 is the newest.
+
+    Landings of one bar share its rank, so the limit runs before the first
+    shuffle and only the few bars left are cleaned."""
+    newest = Window.partitionBy("symbol").orderBy(F.col("open_time").desc())
+    earlier = bars.where(F.col("open_time") < F.lit(before_ms)).select("symbol", "open_time", "landed_at", "close")
+    kept = earlier.withColumn("rank", F.dense_rank().over(newest)).where(F.col("rank") <= k)
+    return bar_ops.latest_landing(kept, ["close", "rank"]).select(
+        "symbol", epoch_ms_to_timestamp("open_time").alias("timestamp"), parse_decimal("close").alias("close"),
+        F.col("rank").cast("int"),
     )
 
 

@@ -295,12 +295,19 @@ SELECT * FROM training WHERE split = 'train' ORDER BY time_numeric LIMIT 700
 """
 
 
+def stored_features(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame:
+    """The rows of a stored feature table whose ``time_numeric`` is among
+    ``keys``.  Only the dates of the keys are read."""
+    dates = keys.select(utc_date(F.col("time_numeric") * 1000)).distinct().collect()
+    table = read_partitions(spark, path, FEATURE_TABLE).where(F.col("date").isin([d[0] for d in dates]))
+    return table.join(keys, "time_numeric", "left_semi").select(*bar_ops.FEATURE_TABLE_COLUMNS)
+
+
 def point_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature rows for every minute some model scored (semi join)."""
-    keys = read_table(spark, tables_dir, "prediction_log").select("time_numeric")
-    return features_from(spark, tables_dir).join(keys, "time_numeric", "left_semi").select(
-        *bar_ops.FEATURE_TABLE_COLUMNS
-    )
+    """Stored feature rows for every minute some model scored."""
+    path = fresh_path(spark, "feature-table")
+    store_features(spark, bar_ops.historical_features(read_table(spark, tables_dir, "kline_bars")), path)
+    return stored_features(spark, path, read_table(spark, tables_dir, "prediction_log").select("time_numeric"))
 
 
 POINT_LOOKUP_SQL = f"""
