@@ -4,6 +4,8 @@ computes over the whole feed."""
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 
 import pandas as pd
@@ -11,6 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickline.plans import features, live
+from tickline.schemas import TABLES
+from tickline.session import fresh_path
 from tickline.sources.landed import read_table
 from tickline.streaming import feed as feed_ops
 from tickline.streaming import jobs
@@ -138,3 +142,31 @@ def test_trade_capture_resumes_from_its_checkpoint(spark, tables, scratch_dir):
     assert resumed.count() == resumed.select("msg_id").distinct().count()
     assert resumed.exceptAll(single).count() == 0 and single.exceptAll(resumed).count() == 0
     assert single.count() > 0
+
+
+def _bar(minute: int, symbol: str, close: float, arrival: int) -> tuple:
+    """A closed-bar message, made up for the test."""
+    start = 1_772_323_200_000 + minute * 60_000
+    bar = {"t": start, "T": start + 59_999, "s": symbol, "i": "1m", "o": f"{close}", "c": f"{close}", "h": f"{close + 1}", "l": f"{close - 1}", "v": "5", "n": 1, "x": True, "q": "5"}
+    payload = {"stream": f"{symbol.lower()}@kline_1m", "data": {"e": "kline", "E": start + 60_000, "s": symbol, "k": bar}}
+    return arrival, dt.datetime.fromtimestamp(start / 1000 + 60 + arrival / 1e3, dt.timezone.utc), payload["stream"], json.dumps(payload)
+
+
+def test_late_and_revised_bars_correct_history_over_micro_batches_and_a_restart(spark):
+    """Three files land one after the other: minutes 0 to 9 without minute 4
+    of one asset, then minutes 10 to 14, then the missing bar and a revision."""
+    landed, base = fresh_path(spark, "bars"), fresh_path(spark, "history")
+    pair = ("BTCUSDT", "ETHUSDT")
+    parts = [
+        [_bar(m, s, 100.0 + m + 50 * i, 10 * m + i) for m in range(10) for i, s in enumerate(pair) if (m, i) != (4, 1)],
+        [_bar(m, s, 100.0 + m + 50 * i, 10 * m + i) for m in range(10, 15) for i, s in enumerate(pair)],
+        [_bar(4, "ETHUSDT", 154.0, 900), _bar(7, "BTCUSDT", 99.0, 901)],
+    ]
+    for number, part in enumerate(parts):
+        spark.createDataFrame(part, TABLES["kline_feed"]).coalesce(1).write.mode("append").parquet(f"{landed}/kline_feed.parquet")
+        if number != 1:  # the second and third file arrive while the job is down
+            live.run_history(spark, landed, base, max_files=1)
+    expected = live._with_ratio(live.batch_history(feed_ops.live_rows(read_table(spark, landed, "kline_feed"))))
+    rows = sorted(live.read_history(spark, base).collect())
+    assert rows == sorted(expected.select(*live.HISTORY_COLUMNS).collect())
+    assert len(rows) == 12

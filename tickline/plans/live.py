@@ -28,7 +28,7 @@ from tickline.plans.predictions import latest_scores
 from tickline.schemas import FEATURES, PAIR
 from tickline.session import fresh_path, materialize
 from tickline.sources.landed import read_table, stream_table
-from tickline.sources.sinks import merge_into, table_exists
+from tickline.sources.sinks import create_table, merge_into
 from tickline.streaming import feed as feed_ops
 from tickline.streaming import jobs
 
@@ -326,25 +326,75 @@ def _with_ratio(rows: DataFrame) -> DataFrame:
     return rows.withColumn("BTC_ETH_ratio", pair_ratio("BTC_close", "ETH_close"))
 
 
+def touched_history(live: DataFrame, first: int, last: int, depth: int = 3) -> DataFrame:
+    """``batch_history`` of the stored minutes whose row or lags a change
+    between the open times ``first`` and ``last`` can alter: those from
+    ``first`` to the ``depth``-th complete minute after ``last``.  Minutes
+    without enough history, or no longer complete, have null lags."""
+    at = F.col("time_numeric") * 1000
+    complete = live.where(F.col("BTC_close").isNotNull() & F.col("ETH_close").isNotNull()).select(at.alias("at"))
+    before = complete.where(F.col("at") < first).orderBy(F.desc("at")).limit(depth).agg(F.min("at")).first()[0]
+    after = complete.where(F.col("at") > last).orderBy("at").limit(depth).agg(F.max("at")).first()[0]
+    reached = live.where(at.between(first if before is None else before, last if after is None else after))
+    lags = [f"{a}_lag_{n}" for a in PAIR for n in (1, 2, 3)]
+    history = batch_history(reached).select("time_numeric", *lags)
+    return reached.where(at >= first).join(history, "time_numeric", "left")
+
+
+HISTORY = T.StructType(
+    [
+        T.StructField("time_numeric", T.LongType()),
+        T.StructField(
+            "latest",
+            T.StructType(
+                [T.StructField("stored_at", T.TimestampType())]
+                + [T.StructField(c, T.DoubleType()) for c in HISTORY_COLUMNS[1:]]
+            ),
+        ),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
+
+def run_history(
+    spark: SparkSession, tables_dir: str, base: str, max_files: int | None = None, every: str | None = None
+):
+    """Keeps the live table under ``base`` current and, after each
+    micro-batch, the history of the minutes it touched."""
+    live_path = f"{base}/live"
+
+    def store(first: int, last: int) -> None:
+        live = feed_ops.live_rows_from_state(jobs.read_live(spark, live_path))
+        rows = _with_ratio(touched_history(live, first, last)).select(
+            "time_numeric",
+            F.struct(F.current_timestamp().alias("stored_at"), *HISTORY_COLUMNS[1:]).alias("latest"),
+            utc_date(F.col("time_numeric") * 1000).alias("date"),
+        )
+        merge_into(
+            spark, rows, f"{base}/history", keys=["time_numeric"], partition_col="date",
+            merge=[F.max("latest").alias("latest")], schema=HISTORY,
+        )
+
+    return jobs.stream_live_table(
+        spark, tables_dir, live_path, f"{base}/checkpoint", max_files=max_files, every=every, then=store
+    )
+
+
+def read_history(spark: SparkSession, base: str) -> DataFrame:
+    create_table(spark, f"{base}/history", HISTORY, ["date"])
+    table = spark.read.schema(HISTORY).parquet(f"{base}/history").where(F.col("latest.BTC_lag_3").isNotNull())
+    return table.select("time_numeric", *[F.col("latest")[c].alias(c) for c in HISTORY_COLUMNS[1:]])
+
+
 def stream_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete minutes with ratio and true lags from the stream.
+    """Complete minutes with ratio and true lags, kept current from the feed.
 
-    The stream releases minutes once the watermark passes them; at the end
-    of the bounded replay the minutes still inside the lateness bound are
-    completed by the batch form over the final live rows.
+    Lags come from the stored live table, so the stream itself holds no
+    state, and late or revised bars correct the minutes after them.
     """
-    out, ck = _run(spark, "history")
-    stream = jobs.history_stream(spark, tables_dir).select(
-        epoch_seconds("open_time").alias("time_numeric"), "BTC_close", "ETH_close",
-        "BTC_lag_1", "BTC_lag_3", "ETH_lag_1", "ETH_lag_3",
-    )
-    query = jobs._file_sink(_with_ratio(stream), "parquet", out, ck)
-    frontier = jobs.released_watermark_ms(query) // 1000
-    streamed = spark.read.parquet(out).select(*HISTORY_COLUMNS)
-    tail = _with_ratio(batch_history(feed_ops.live_rows(_feed(spark, tables_dir)))).where(
-        F.col("time_numeric") >= F.lit(frontier)
-    )
-    return streamed.unionByName(tail.select(*HISTORY_COLUMNS))
+    base = fresh_path(spark, "history")
+    run_history(spark, tables_dir, base)
+    return read_history(spark, base)
 
 
 # -- live scoring -------------------------------------------------------------------------------
@@ -393,116 +443,40 @@ def score_rows(model: PipelineModel, spec, rows: DataFrame) -> DataFrame:
     )
 
 
-SIGNALS = T.StructType(
-    [
-        T.StructField("time_numeric", T.LongType()),
-        T.StructField(
-            "latest",
-            T.StructType(
-                [
-                    T.StructField("scored_at", T.TimestampType()),
-                    T.StructField("BTC_close", T.DoubleType()),
-                    T.StructField("BTC_ETH_ratio", T.DoubleType()),
-                    T.StructField("BTC_close_prediction", T.DoubleType()),
-                    T.StructField("BTC_buy_sell_signal", T.BooleanType()),
-                    T.StructField("inputs", T.ArrayType(T.DoubleType())),
-                ]
-            ),
-        ),
-        T.StructField("date", T.DateType()),
-    ]
-)
-
 SIGNAL_COLUMNS = ["time_numeric", "BTC_close", "BTC_ETH_ratio", "BTC_close_prediction", "BTC_buy_sell_signal"]
 
 
-def _signal_updates(scored: DataFrame) -> DataFrame:
-    return scored.select(
-        "time_numeric",
-        F.struct(
-            F.current_timestamp().alias("scored_at"),
-            "BTC_close", "BTC_ETH_ratio", "BTC_close_prediction", "BTC_buy_sell_signal",
-            F.array(*[F.col(f) for f in FEATURES], F.col("BTC_close")).alias("inputs"),
-        ).alias("latest"),
-        utc_date(F.col("time_numeric") * 1000).alias("date"),
-    )
-
-
-def store_signals(spark: SparkSession, scored: DataFrame, signals_path: str, live_path: str) -> None:
-    """Upserts scored minutes into the signal table and writes prediction,
-    ratio and signal back into the live table.  The scored rows are
-    checkpointed first: both writes use them, and neither may re-read a
-    table the other has just rewritten."""
-    scored = materialize(scored)
-    merge_into(
-        spark, _signal_updates(scored), signals_path, keys=["time_numeric"], partition_col="date",
-        merge=[F.max("latest").alias("latest")], schema=SIGNALS,
-    )
-    write_back_scores(
-        spark,
-        scored.select(
-            (F.col("time_numeric") * 1000).alias("open_time"),
-            "BTC_close_prediction", "BTC_ETH_ratio", "BTC_buy_sell_signal",
-        ),
-        live_path,
-    )
-
+def run_signals(
+    spark: SparkSession, tables_dir: str, model_path: str, live_path: str, checkpoint: str,
+    max_files: int | None = None, every: str | None = None,
+):
+    """Keeps the live table current and scores, after each micro-batch, the
+    minutes whose features it changed.  A minute that lost a feature loses
+    its score."""
+    model, spec = model_ops.load_model(model_path), load_spec(spark, model_path)
+    intrabar = {f"{a}_{old}": f"{a}_intrabar_{new}" for a in PAIR for old, new in (("price_change", "change"), ("volatility", "range"))}
+
+    def score(first: int, last: int) -> None:
+        live = feed_ops.live_rows_from_state(jobs.read_live(spark, live_path))
+        rows = materialize(touched_history(live, first, last).withColumnsRenamed(intrabar), "touched")
+        scores = score_rows(model, spec, rows.where(F.col("BTC_lag_3").isNotNull())).select(
+            "time_numeric", "BTC_close_prediction", "BTC_ETH_ratio", "BTC_buy_sell_signal"
+        )
+        found = rows.select("time_numeric", (F.col("time_numeric") * 1000).alias("open_time")).join(scores, "time_numeric", "left")
+        write_back_scores(spark, found, live_path)
 
-def read_signals(spark: SparkSession, path: str) -> DataFrame:
-    t = spark.read.schema(SIGNALS).parquet(path)
-    return t.select("time_numeric", *[F.col(f"latest.{c}").alias(c) for c in SIGNAL_COLUMNS[1:]], F.col("latest.inputs").alias("inputs"))
-
-
-def rescore_late_minutes(
-    spark: SparkSession, model: PipelineModel, spec, live_path: str, signals_path: str
-) -> None:
-    """Batch rescore: scores every scoreable minute of the final live table
-    whose inputs differ from what the stream scored (late or revised bars,
-    or minutes the stream never released) and stores those scores."""
-    live = feed_ops.live_rows_from_state(jobs.read_live(spark, live_path).select("open_time", "BTC", "ETH"))
-    rows = batch_history(live).withColumnRenamed("BTC_price_change", "BTC_intrabar_change") \
-        .withColumnRenamed("ETH_price_change", "ETH_intrabar_change") \
-        .withColumnRenamed("BTC_volatility", "BTC_intrabar_range") \
-        .withColumnRenamed("ETH_volatility", "ETH_intrabar_range")
-    batch = materialize(score_rows(model, spec, rows).withColumn(
-        "_inputs", F.array(*[F.col(f) for f in FEATURES], F.col("BTC_close"))
-    ))
-    changed = batch
-    if table_exists(spark, signals_path):
-        streamed = read_signals(spark, signals_path).select("time_numeric", F.col("inputs").alias("_s"))
-        changed = batch.join(streamed, "time_numeric", "left").where(
-            F.col("_s").isNull() | (F.col("_s") != F.col("_inputs"))
-        ).drop("_s")
-    store_signals(spark, changed.drop("_inputs"), signals_path, live_path)
+    return jobs.stream_live_table(spark, tables_dir, live_path, checkpoint, max_files=max_files, every=every, then=score)
 
 
 def live_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores complete live minutes in the stream with the saved model,
-    writes signals back, then rescores in batch what the stream missed."""
+    """Complete live minutes scored with the saved model as their bars
+    arrive, late ones included; the scores are stored on the live rows."""
     model_path = fresh_path(spark, "close-model")
     save_model_with_spec(spark, fit_on_train(training_from(spark, tables_dir)), model_path)
-    model = model_ops.load_model(model_path)
-    spec = load_spec(spark, model_path)
-
-    live_path = live_table(spark, tables_dir)
-    signals_path, ck = _run(spark, "signals")
-    history = jobs.history_stream(spark, tables_dir).select(
-        epoch_seconds("open_time").alias("time_numeric"),
-        "BTC_close", "BTC_volume", "ETH_close", "ETH_volume",
-        *[F.col(f"{a}_lag_{n}") for a in ("BTC", "ETH") for n in (1, 2, 3)],
-        *[
-            expr.alias(f"{a}_{name}")
-            for a in ("BTC", "ETH")
-            for name, expr in (
-                ("intrabar_change", safe_divide(F.col(f"{a}_close") - F.col(f"{a}_low"), F.col(f"{a}_low"))),
-                ("intrabar_range", F.col(f"{a}_high") - F.col(f"{a}_low")),
-            )
-        ],
-    )
-    scored = score_rows(model, spec, history)
-    jobs._batch_sink(scored, lambda df, _id: store_signals(spark, df, signals_path, live_path), ck)
-    rescore_late_minutes(spark, model, spec, live_path, signals_path)
-    return read_signals(spark, signals_path).select(*SIGNAL_COLUMNS)
+    live_path, checkpoint = _run(spark, "signals")
+    run_signals(spark, tables_dir, model_path, live_path, checkpoint)
+    scored = read_live_with_scores(spark, live_path).where(F.col("BTC_close_prediction").isNotNull())
+    return scored.select(*SIGNAL_COLUMNS)
 
 
 def neighbour_features(live: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:

@@ -10,7 +10,9 @@ keyed merges, and JSON Lines exports.
   recompute the merge from the source) and written back with dynamic
   partition overwrite.  The merge aggregates are commutative and
   idempotent (latest version wins), so applying a batch twice, or batches
-  in another order, gives the same table.
+  in another order, gives the same table.  Before the stored partitions are
+  replaced, the table notes where the merged copy lies; a merge that finds
+  such a note first finishes the replacement that a crash cut short.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.session import materialize
+from tickline.session import fresh_path, materialize
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -69,6 +71,26 @@ def create_table(spark: SparkSession, path: str, schema: T.StructType, partition
         ).parquet(path)
 
 
+PENDING = "_pending"
+
+
+def _note(spark: SparkSession, path: str, merged: str) -> None:
+    """Notes in the table's folder where a merged copy lies that still has to
+    replace stored partitions; empty text: nowhere."""
+    spark.createDataFrame([(merged,)], "merged string").coalesce(1).write.mode("overwrite").text(f"{path}/{PENDING}")
+
+
+def _finish_replacement(spark: SparkSession, path: str, schema: T.StructType, parts: Sequence[str]) -> None:
+    """Repeats the replacement of partitions that a crash interrupted."""
+    try:
+        note = spark.read.text(f"{path}/{PENDING}").first()
+    except AnalysisException:
+        return
+    if note and note[0]:
+        write_partitions(spark.read.schema(schema).parquet(note[0]), path, parts)
+        _note(spark, path, "")
+
+
 def merge_into(
     spark: SparkSession,
     updates: DataFrame,
@@ -88,7 +110,7 @@ def merge_into(
     update rows of one key (for example ``max(struct(version, ...))``);
     they must be commutative and idempotent.  ``schema`` is the stored
     schema, partition column included.  Only partitions touched by the
-    updates are read and rewritten.
+    updates are read and rewritten.  One merge at a time may write a table.
     """
     updates = updates.select(*[f.name for f in schema.fields])
     parts = [*also_by, partition_col]
@@ -101,13 +123,18 @@ def merge_into(
         create_table(spark, path, schema, parts)
         write_partitions(merged(updates), path, parts)
         return
+    _finish_replacement(spark, path, schema, parts)
     updates = materialize(updates, "updates")
     touched = updates.select(*parts).distinct()
     dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
     stored = read_partitions(spark, path, schema).where(F.col(partition_col).isin(dates))
     if also_by:
         stored = stored.join(touched, parts, "left_semi").select(*updates.columns)
-    write_partitions(materialize(merged(stored.unionByName(updates)), "merge"), path, parts)
+    copy = fresh_path(spark, "merge")
+    merged(stored.unionByName(updates)).write.parquet(copy)
+    _note(spark, path, copy)
+    write_partitions(spark.read.schema(schema).parquet(copy), path, parts)
+    _note(spark, path, "")
 
 
 def export_json(df: DataFrame, path: str, partition_col: str) -> None:

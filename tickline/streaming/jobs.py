@@ -25,16 +25,14 @@ from tickline.functions.numbers import parse_decimal
 from tickline.functions.symbols import asset_code
 from tickline.functions.times import epoch_ms_to_timestamp, epoch_seconds, iso_utc_millis_text, utc_date
 from tickline.schemas import PAIR
+from tickline.session import materialize
 from tickline.sources.landed import stream_table
 from tickline.sources.sinks import merge_into
 from tickline.streaming import feed as feed_ops
 from tickline.streaming.state import (
     FIRST_PAIR_STATE,
-    HISTORY_ROW,
-    HISTORY_STATE,
     PAIR_ROW,
     first_pair_bars,
-    pair_history,
 )
 
 # A bar exactly ten minutes behind the newest is not late yet; rows at the
@@ -243,18 +241,29 @@ def upsert_live(spark: SparkSession, updates: DataFrame, path: str) -> None:
 def stream_live_table(
     spark: SparkSession, tables_dir: str, path: str, checkpoint: str,
     assets: dict[str, str] = PAIR, max_files: int | None = None, every: str | None = None,
+    then: Callable[[int, int], None] | None = None,
 ) -> StreamingQuery:
-    """Closed pair bars upserted into the live minute table."""
+    """Closed pair bars upserted into the live minute table.  After each
+    micro-batch ``then`` gets the first and last ``open_time`` it touched."""
     bars = feed_ops.closed_bars(_candle_stream(spark, tables_dir, max_files), list(assets.values()))
-    updates = feed_ops.live_updates(bars, assets)
-    return _batch_sink(updates, lambda df, _id: upsert_live(spark, df, path), checkpoint, every=every)
+
+    def store(batch: DataFrame, _id: int) -> None:
+        if then:
+            batch = materialize(batch, "live-updates")
+        upsert_live(spark, batch, path)
+        if then:
+            first, last = batch.agg(F.min("open_time"), F.max("open_time")).first()
+            if first is not None:
+                then(first, last)
+
+    return _batch_sink(feed_ops.live_updates(bars, assets), store, checkpoint, every=every)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LIVE_TABLE).parquet(path)
 
 
-# -- stateful pair streams -----------------------------------------------------------
+# -- stateful pair stream ------------------------------------------------------------
 
 def _pair_bars(spark: SparkSession, tables_dir: str, max_files: int | None, assets=PAIR) -> DataFrame:
     symbol_to_asset = {v: k for k, v in assets.items()}
@@ -285,25 +294,3 @@ def stream_first_pairs(
         "BTC_close", "BTC_volume", "ETH_close", "ETH_volume",
     )
     return _file_sink(rows, "parquet", out, checkpoint, every=every)
-
-
-def history_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """Complete pair minutes with their three previous complete minutes'
-    closes (lags 1-3), released once the watermark passes each minute."""
-    bars = _pair_bars(spark, tables_dir, max_files)
-    return bars.withColumn("pair", F.lit("BTC/ETH")).groupBy("pair").applyInPandasWithState(
-        pair_history(3), HISTORY_ROW, HISTORY_STATE, "append", "EventTimeTimeout"
-    )
-
-
-def released_watermark_ms(query: StreamingQuery) -> int:
-    """The event-time watermark the drained query ended with (minutes
-    before it were released by the stream)."""
-    import datetime as dt
-
-    for progress in reversed(query.recentProgress):
-        mark = (progress.get("eventTime") or {}).get("watermark")
-        if mark:
-            ts = dt.datetime.strptime(mark, "%Y-%m-%dT%H:%M:%S.%fZ").replace(tzinfo=dt.timezone.utc)
-            return int(ts.timestamp() * 1000)
-    return 0

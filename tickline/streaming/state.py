@@ -1,18 +1,9 @@
-"""Pandas state functions for ``applyInPandasWithState``.
-
-Spark rejects ``lag`` on a stream, so the two stateful live operators keep
-their own small, bounded state:
-
-* ``first_pair_bars`` (keyed by bar open time) keeps the first arriving
-  closed bar of each asset for one minute and emits the wide row as soon as
-  both are present.  Its state is dropped once the watermark passes the
-  minute plus the lateness bound, after which copies of that minute are
-  ignored.
-* ``pair_history`` (keyed by pair) buffers the open minutes with the last
-  arrival winning, releases them in time order once the watermark passes
-  them, discards incomplete ones and keeps the last three released
-  complete minutes as lag history.  Bars for already released minutes are
-  late and ignored.
+"""Pandas state function for ``applyInPandasWithState``.
+
+``first_pair_bars`` (keyed by bar open time) keeps the first arriving closed
+bar of each asset for one minute and emits the wide row as soon as both are
+present.  Its state is dropped once the watermark passes the minute plus the
+lateness bound, after which copies of that minute are ignored.
 
 Input rows carry ``arrival_us`` (received_at in epoch microseconds) and
 ``msg_id``; (arrival_us, msg_id) orders the messages.
@@ -29,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState
 
-# The state functions run in Python workers; ship this module's code with
+# The state function runs in Python workers; ship this module's code with
 # them so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -100,84 +91,3 @@ def first_pair_bars(lateness_ms: int):
         state.setTimeoutTimestamp(max(open_time + lateness_ms + MINUTE_MS, watermark + 1))
 
     return fn
-
-
-HISTORY_ROW = T.StructType(
-    [
-        T.StructField("open_time", T.LongType()),
-        *[
-            T.StructField(f"{a}_{f}", T.DoubleType())
-            for a in ("BTC", "ETH")
-            for f in ("close", "volume", "high", "low")
-        ],
-        *[
-            T.StructField(f"{a}_lag_{n}", T.DoubleType())
-            for a in ("BTC", "ETH")
-            for n in (1, 2, 3)
-        ],
-    ]
-)
-
-HISTORY_STATE = T.StructType(
-    [
-        T.StructField("pending", T.StringType()),
-        T.StructField("history", T.StringType()),
-        T.StructField("released_upto", T.LongType()),
-    ]
-)
-
-_FIELDS = ["arrival_us", "msg_id", "close", "volume", "high", "low"]
-
-
-def pair_history(depth: int = 3):
-    """State function releasing complete minutes with their lag history."""
-
-    def fn(key, pdfs, state: GroupState):
-        if state.exists:
-            raw_pending, raw_history, released_upto = state.get
-            pending = {int(k): v for k, v in json.loads(raw_pending).items()}
-            history = json.loads(raw_history)
-        else:
-            pending, history, released_upto = {}, [], -(2**62)
-        rows = _rows(pdfs)
-        for r in rows.itertuples(index=False):
-            minute = int(r.open_time)
-            if minute <= released_upto:
-                continue
-            entry = pending.setdefault(minute, {})
-            candidate = [int(r.arrival_us), int(r.msg_id), _num(r.close), _num(r.volume),
-                         _num(r.high), _num(r.low)]
-            held = entry.get(r.asset)
-            if held is None or candidate[:2] > held[:2]:
-                entry[r.asset] = candidate
-        watermark = state.getCurrentWatermarkMs()
-        out = []
-        for minute in sorted(m for m in pending if m < watermark):
-            entry = pending.pop(minute)
-            released_upto = max(released_upto, minute)
-            b, e = entry.get("BTC"), entry.get("ETH")
-            if b is None or e is None or b[2] is None or e[2] is None:
-                continue
-            if len(history) >= depth:
-                lags = {
-                    f"{a}_lag_{n}": history[-n][i]
-                    for i, a in ((1, "BTC"), (2, "ETH"))
-                    for n in (1, 2, 3)
-                }
-                out.append(
-                    {
-                        "open_time": minute,
-                        "BTC_close": b[2], "BTC_volume": b[3], "BTC_high": b[4], "BTC_low": b[5],
-                        "ETH_close": e[2], "ETH_volume": e[3], "ETH_high": e[4], "ETH_low": e[5],
-                        **lags,
-                    }
-                )
-            history = (history + [[minute, b[2], e[2]]])[-depth:]
-        state.update((json.dumps({str(k): v for k, v in pending.items()}), json.dumps(history),
-                      released_upto))
-        if pending:
-            state.setTimeoutTimestamp(max(min(pending) + 1, watermark + 1))
-        if out:
-            yield pd.DataFrame(out, columns=[f.name for f in HISTORY_ROW.fields])
-
-    return fn
