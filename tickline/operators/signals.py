@@ -13,8 +13,9 @@ model or symbol is split over its time buckets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -99,3 +100,44 @@ def exit_signal(
     prev = F.col(prev_price) if isinstance(prev_price, str) else prev_price
     sell = (p > prev * F.lit(1.0 + take_profit)) | (p < prev * F.lit(1.0 - stop_loss))
     return F.when(sell, F.lit("SELL")).otherwise(F.lit("HOLD"))
+
+
+POSITION_COLUMNS = (
+    "model_version string, entry_time long, entry_price double, exit_time long, exit_price double, "
+    "exit_reason string, profit double"
+)
+
+
+def held_positions(signals: DataFrame, take_profit: float = 0.05, stop_loss: float = 0.02) -> DataFrame:
+    """Positions of one unit per model: bought at the first buy signal while
+    flat, sold at the first later close above entry x (1 + take_profit) or
+    below entry x (1 - stop_loss).  A position open at the end has no exit.
+
+    Each sale decides where the next purchase may happen, so a model's
+    minutes are walked in order.  They stream through the task from a sort
+    that can spill; only the open position is held.
+    """
+
+    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, entry, names = None, None, [c.split()[0] for c in POSITION_COLUMNS.split(", ")]
+        for frame in frames:
+            done = []
+            for version, time, close, buy in zip(*(frame[c] for c in ("model_version", "time_numeric", "close", "signal"))):
+                if version != model:
+                    if entry:
+                        done.append((model, *entry, None, None, None, None))
+                    model, entry = version, None
+                if entry:
+                    gained = close > entry[1] * (1.0 + take_profit)
+                    if gained or close < entry[1] * (1.0 - stop_loss):
+                        done.append((model, *entry, time, close, "take_profit" if gained else "stop_loss", close - entry[1]))
+                        entry = None
+                elif buy:
+                    entry = (time, close)
+            yield pd.DataFrame(done, columns=names).astype({"exit_time": "Int64"})
+        if entry:
+            yield pd.DataFrame([(model, *entry, None, None, None, None)], columns=names).astype({"exit_time": "Int64"})
+
+    rows = signals.select("model_version", "time_numeric", "close", "signal").where("close > 0")
+    in_order = rows.repartition("model_version").sortWithinPartitions("model_version", "time_numeric")
+    return in_order.mapInPandas(walk, POSITION_COLUMNS)
