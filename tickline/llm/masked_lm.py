@@ -5,7 +5,9 @@ either side, with the token itself hidden.  The log-probabilities of a
 document's tokens add up to its pseudo-likelihood: text unlike the rest of
 the corpus scores low.
 
-Frequent words have a token each and all others share buckets by hash.
+Frequent words have a token each and all others share buckets by hash.  The
+network predicts a bucket; a word in it has the share of the bucket's
+probability that it has of the bucket's occurrences in all documents.
 Tokens are numbered by group and member, and the network predicts first the
 group, then the member, so an update costs two small softmaxes.  Training
 covers every document once: in each round every partition trains a copy of
@@ -16,14 +18,15 @@ tokens they have seen.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickline.llm.text import SPACE_PATTERN, partition_sum, utf8
+from tickline.llm.text import partition_sum, utf8
 from tickline.session import materialize
 
 GROUPS, MEMBERS = 32, 32
@@ -45,21 +48,41 @@ class Vocabulary(dict):
     def __missing__(self, word: bytes) -> int:
         return TOKENS - BUCKETS + zlib.crc32(word) % BUCKETS
 
-    def encode(self, text: bytes) -> np.ndarray:
-        words = text.lower().split()
+    def encode(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
-def build_vocabulary(docs: DataFrame) -> tuple[Vocabulary, np.ndarray]:
-    """The most frequent words of all documents, and each token's count."""
-    words = docs.select(F.explode(F.split(F.lower("text"), SPACE_PATTERN + "+")).alias("word")).where("word != ''")
-    counts = materialize(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word-counts")
-    top = counts.orderBy(F.desc("n"), "word").limit(TOKENS - BUCKETS).collect()
-    rest = (counts.agg(F.sum("n")).first()[0] or 0) - sum(row.n for row in top)
-    found = np.full(TOKENS, 1 + rest / BUCKETS)
-    found[: TOKENS - BUCKETS] = 1
-    found[: len(top)] += [row.n for row in top]
-    return Vocabulary({row.word.encode(): i for i, row in enumerate(top)}), found
+def split(text: bytes) -> list[bytes]:
+    """The words of a text, A-Z lower-cased."""
+    return text.lower().split()
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs in all documents, as ``n``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter()
+            for text in utf8(batch["text"]):
+                found.update(split(text))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+    found = docs.select("text").mapInArrow(run, "word binary, n long")
+    return materialize(found.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+
+
+def build_vocabulary(words: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The most frequent of the counted words, and each token's count."""
+    top = [(bytes(row.word), row.n) for row in words.orderBy(F.desc("n"), "word").limit(TOKENS - BUCKETS).collect()]
+    counts = np.zeros(TOKENS)
+    for bucket, n in words.groupBy(F.crc32("word") % BUCKETS).agg(F.sum("n")).collect():
+        counts[TOKENS - BUCKETS + bucket] = n
+    vocabulary = Vocabulary()
+    for word, n in top:
+        counts[vocabulary[word]] -= n
+    for i, (word, n) in enumerate(top):
+        vocabulary[word], counts[i] = i, n
+    return vocabulary, counts
 
 
 def initial(counts: np.ndarray, seed: int = 5) -> Parameters:
@@ -78,8 +101,9 @@ def initial(counts: np.ndarray, seed: int = 5) -> Parameters:
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+    # Along short rows, numpy's own maximum and sum are several times slower.
+    x = x - np.ascontiguousarray(x.T).max(axis=0)[:, None]
+    return x - np.log(np.exp(x) @ np.ones((x.shape[1], 1), x.dtype))
 
 
 def predict(net: Parameters, around: np.ndarray, tokens: np.ndarray):
@@ -87,10 +111,10 @@ def predict(net: Parameters, around: np.ndarray, tokens: np.ndarray):
     an update needs."""
     group, member = np.divmod(tokens, MEMBERS)
     rows = np.arange(len(tokens))
-    first = np.tanh(sum(table[seen] for table, seen in zip(net["context"], around)))
-    second = np.tanh(first + net["given"][group])
+    first = np.tanh(sum(table.take(seen, axis=0) for table, seen in zip(net["context"], around)))
+    second = np.tanh(first + net["given"].take(group, axis=0))
     groups = _log_softmax(first @ net["group"] + net["group_bias"])
-    members = _log_softmax(second @ net["member"] + net["member_bias"][group])
+    members = _log_softmax(second @ net["member"] + net["member_bias"].take(group, axis=0))
     return groups[rows, group] + members[rows, member], (group, member, rows, first, second, groups, members)
 
 
@@ -127,7 +151,7 @@ def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([line[places + o] for o in OFFSETS]), line[places]
 
 
-def _blocks(texts: Iterator[np.ndarray], tokens: int = 16 * BATCH) -> Iterator[list[np.ndarray]]:
+def _blocks(texts: Iterator[Sequence], tokens: int = 16 * BATCH) -> Iterator[list[Sequence]]:
     """Texts in lists of about ``tokens`` tokens."""
     block, size = [], 0
     for text in texts:
@@ -142,14 +166,14 @@ def _blocks(texts: Iterator[np.ndarray], tokens: int = 16 * BATCH) -> Iterator[l
 
 def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> Parameters:
     """The network after ROUNDS rounds over different parts of ``docs``."""
-    net = initial(counts)
+    net = initial(1 + counts)
     names = list(net)
     for number in range(ROUNDS):
         start = net
 
         def run(batches):
             own, seen = {k: v.copy() for k, v in start.items()}, 0
-            for block in _blocks(vocabulary.encode(text) for batch in batches for text in utf8(batch["text"])):
+            for block in _blocks(vocabulary.encode(split(text)) for batch in batches for text in utf8(batch["text"])):
                 around, tokens = windows(block)
                 order = np.random.default_rng(len(tokens)).permutation(len(tokens))
                 for at in range(0, len(order), BATCH):
@@ -174,22 +198,46 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     rows count, and are scored, each.
     """
     docs = docs.select("doc_id", "text")
-    vocabulary, counts = build_vocabulary(docs)
+    words = count_words(docs)
+    vocabulary, counts = build_vocabulary(words)
     net = train(docs, vocabulary, counts)
+    shared = np.zeros(TOKENS)
+    shared[-BUCKETS:] = np.log(np.maximum(counts[-BUCKETS:], 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums = [], []
-            for block in _blocks(map(vocabulary.encode, utf8(batch["text"]))):
-                around, tokens = windows(block)
-                logs = np.concatenate([np.zeros(0), *(predict(net, around[:, at : at + BATCH], tokens[at : at + BATCH])[0] for at in range(0, len(tokens), BATCH))])
-                ends = np.cumsum([len(text) for text in block])
-                sums += np.diff(np.concatenate([[0.0], np.cumsum(logs)])[np.concatenate([[0], ends])]).tolist()
-                sizes += [len(text) for text in block]
-            means = [s / n if n else None for s, n in zip(sums, sizes)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sums, pa.float64()), pa.array(means, pa.float64())],
-                ["doc_id", "n_tokens", "log_likelihood", "per_token"],
-            )
-
-    return docs.mapInArrow(run, "doc_id long, n_tokens long, log_likelihood double, per_token double")
+            first = 0
+            for block in _blocks(map(split, utf8(batch["text"]))):
+                around, tokens = windows([vocabulary.encode(text) for text in block])
+                logs = [predict(net, around[:, at : at + BATCH], tokens[at : at + BATCH])[0] for at in range(0, len(tokens), BATCH)]
+                ends = np.cumsum([0, *map(len, block)])
+                sums = np.diff(np.concatenate([[0.0], np.cumsum(np.concatenate([np.zeros(0), *logs]) - shared[tokens])])[ends])
+                # No word holds a space, so these rows match none, and numbers spread them.
+                names, times = [b" %d" % (first + i) for i in range(len(block))], [len(text) for text in block]
+                rows = np.arange(first, first + len(block))
+                sizes = []
+                for found in map(Counter, block):
+                    rare = [word for word in found if word not in vocabulary]
+                    names += rare
+                    times += map(found.__getitem__, rare)
+                    sizes.append(len(rare))
+                rows = pa.array(np.concatenate([rows, np.repeat(rows, sizes)]))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(rows), batch["text_hash"].take(rows), pa.array(names, pa.binary()), pa.array(times, pa.int64()),
+                     pa.array([*sums.tolist(), *[None] * (len(names) - len(block))], pa.float64())],
+                    ["doc_id", "text_hash", "word", "n", "network"],
+                )
+                first += len(block)
+
+    # A row per document with the network's part, and one per document and bucketed word.
+    parts = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(run, "doc_id long, text_hash long, word binary, n long, network double")
+    # The logarithm of 1 is 0: words that occur once add nothing.
+    known = words.where("n > 1").select("word", F.ln("n").alias("log_count"))
+    parts = parts.join(known.hint("shuffle_hash"), "word", "left").where("network is not null or log_count is not null")
+    sums = parts.groupBy("doc_id", "text_hash").agg(
+        F.count("network").alias("rows"),
+        F.max(F.when(F.col("network").isNotNull(), F.col("n"))).alias("n_tokens"),
+        F.sum(F.coalesce("network", F.col("n") * F.col("log_count"))).alias("total"),
+    )
+    each = sums.select("doc_id", "n_tokens", (F.col("total") / F.col("rows")).alias("log_likelihood"), F.explode(F.sequence(F.lit(1), "rows")))
+    return each.select("doc_id", "n_tokens", "log_likelihood", F.when(F.col("n_tokens") > 0, F.col("log_likelihood") / F.col("n_tokens")).alias("per_token"))
