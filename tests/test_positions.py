@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickline.operators.signals import held_positions
 from tickline.plans import predictions
@@ -39,6 +41,24 @@ def test_positions_open_and_close_by_the_exit_rule(spark):
     assert held_positions(signals.where("false")).count() == 0
 
 
+def test_days_of_one_model_are_walked_apart(spark):
+    """Prices made up for the test: positions held over several days, walked
+    in more than one task."""
+    dice = np.random.default_rng(8)
+    prices = 100 * np.exp(np.cumsum(dice.normal(scale=0.002, size=9000)))
+    rows = [("a", 600 * i - 864000, float(p), bool(b)) for i, (p, b) in enumerate(zip(prices, dice.random(9000) < 0.05))]
+    signals = spark.createDataFrame(rows, "model_version string, time_numeric long, close double, signal boolean")
+    positions = held_positions(signals)
+    found = _check(signals, positions)
+    assert any(r.exit_time and r.exit_time // 86400 > r.entry_time // 86400 + 1 for r in found)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = held_positions(signals).select(F.spark_partition_id().alias("task")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+
+
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_positions_of_logged_models(spark, data_root, size):
     tables = f"{data_root}/{size}"

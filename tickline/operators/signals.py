@@ -13,14 +13,15 @@ model or symbol is split over its time buckets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickline.functions.numbers import no_negative_zero
-from tickline.functions.times import epoch_ms_to_timestamp, epoch_seconds
+from tickline.functions.times import epoch_ms_to_timestamp, epoch_seconds, floor_div
 from tickline.operators.sequence import DAY_MS, HOUR_MS, series_window
 
 
@@ -113,31 +114,86 @@ def held_positions(signals: DataFrame, take_profit: float = 0.05, stop_loss: flo
     flat, sold at the first later close above entry x (1 + take_profit) or
     below entry x (1 - stop_loss).  A position open at the end has no exit.
 
-    Each sale decides where the next purchase may happen, so a model's
-    minutes are walked in order.  They stream through the task from a sort
-    that can spill; only the open position is held.
+    Each sale decides where the next purchase may happen, so a day's trades
+    depend on the position it starts with.  Every day is first reduced, on its
+    own, to the position it ends with for any it may start with.  Only these
+    short rows, one per day, are followed in order; then every day is walked
+    on its own from the position it starts with.
     """
-
-    def walk(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, entry, names = None, None, [c.split()[0] for c in POSITION_COLUMNS.split(", ")]
-        for frame in frames:
-            done = []
-            for version, time, close, buy in zip(*(frame[c] for c in ("model_version", "time_numeric", "close", "signal"))):
-                if version != model:
-                    if entry:
-                        done.append((model, *entry, None, None, None, None))
-                    model, entry = version, None
-                if entry:
-                    gained = close > entry[1] * (1.0 + take_profit)
-                    if gained or close < entry[1] * (1.0 - stop_loss):
-                        done.append((model, *entry, time, close, "take_profit" if gained else "stop_loss", close - entry[1]))
-                        entry = None
-                elif buy:
-                    entry = (time, close)
-            yield pd.DataFrame(done, columns=names).astype({"exit_time": "Int64"})
-        if entry:
-            yield pd.DataFrame([(model, *entry, None, None, None, None)], columns=names).astype({"exit_time": "Int64"})
-
-    rows = signals.select("model_version", "time_numeric", "close", "signal").where("close > 0")
-    in_order = rows.repartition("model_version").sortWithinPartitions("model_version", "time_numeric")
-    return in_order.mapInPandas(walk, POSITION_COLUMNS)
+    names = [c.split()[0] for c in POSITION_COLUMNS.split(", ")]
+
+    def sale(close: np.ndarray, start: int, price: float) -> int:
+        """Where from ``start`` on a position bought at ``price`` is sold, or the day's length."""
+        hit = (close[start:] > price * (1.0 + take_profit)) | (close[start:] < price * (1.0 - stop_loss))
+        return start + int(hit.argmax()) if hit.any() else len(close)
+
+    def outcomes(day: pd.DataFrame) -> pd.DataFrame:
+        day = day.sort_values("time_numeric")
+        time, close, buys = day["time_numeric"].to_numpy(), day["close"].to_numpy(), np.flatnonzero(day["signal"])
+        # A position from an earlier day can only be sold at a new high or low of the day.
+        high, low = np.maximum.accumulate(close), np.minimum.accumulate(close)
+        records = np.flatnonzero(np.concatenate([[True], (high[1:] > high[:-1]) | (low[1:] < low[:-1])]))
+        sold = {}  # by place of the purchase
+        times, prices = [], []
+        for start in (0, *(records + 1)):
+            held = None
+            while (k := np.searchsorted(buys, start)) < len(buys):
+                held = buys[k]
+                if held not in sold:
+                    sold[held] = sale(close, held + 1, close[held])
+                if sold[held] == len(close):
+                    break
+                held, start = None, sold[held] + 1
+            times.append(0 if held is None else time[held])
+            prices.append(0.0 if held is None else close[held])
+        found = [day["model_version"].iloc[0], day["day"].iloc[0], high[records], low[records], times, prices]
+        return pd.DataFrame([found], columns=["model_version", "day", "highs", "lows", "times", "prices"])
+
+    def starts(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("day")
+        time, price, found = 0, 0.0, []
+        for highs, lows, times, prices in zip(*(days[c] for c in ("highs", "lows", "times", "prices"))):
+            found.append((time, price))
+            k = 0
+            if price:
+                above = np.searchsorted(highs, price * (1.0 + take_profit), "right")
+                below = np.searchsorted(-lows, -(price * (1.0 - stop_loss)), "right")
+                k = min(above, below) + 1
+            if k < len(times):
+                time, price = times[k], prices[k]
+        found = pd.DataFrame(found, columns=["held_time", "held_price"], index=days.index)
+        return days[["model_version", "day"]].join(found).assign(last=days["day"] == days["day"].max())
+
+    def walk(day: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        day = day.sort_values("time_numeric")
+        time, close, buys = day["time_numeric"].to_numpy(), day["close"].to_numpy(), np.flatnonzero(day["signal"])
+        model, held_time, price, last = held[["model_version", "held_time", "held_price", "last"]].iloc[0]
+        at, done = 0, []
+        while True:
+            if not price:
+                k = np.searchsorted(buys, at)
+                if k == len(buys):
+                    break
+                held_time, price, at = time[buys[k]], close[buys[k]], buys[k] + 1
+            at = sale(close, at, price)
+            if at == len(close):
+                if last:
+                    done.append((model, held_time, price, None, None, None, None))
+                break
+            reason = "take_profit" if close[at] > price * (1.0 + take_profit) else "stop_loss"
+            done.append((model, held_time, price, time[at], close[at], reason, close[at] - price))
+            price, at = 0.0, at + 1
+        return pd.DataFrame(done, columns=names).astype({"exit_time": "Int64"})
+
+    rows = signals.where("close > 0 and not isnan(close)").select(
+        "model_version", floor_div("time_numeric", DAY_MS // 1000).alias("day"), "time_numeric", "close",
+        F.coalesce("signal", F.lit(False)).alias("signal"),
+    )
+    keys = ["model_version", "day"]
+    ends = rows.groupBy(*keys).applyInPandas(
+        outcomes, "model_version string, day long, highs array<double>, lows array<double>, times array<long>, prices array<double>"
+    )
+    held = ends.groupBy("model_version").applyInPandas(
+        starts, "model_version string, day long, held_time long, held_price double, last boolean"
+    )
+    return rows.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(walk, POSITION_COLUMNS)
