@@ -175,7 +175,7 @@ def settle(chances: list[float], sizes: list[int], dice: random.Random) -> list[
     for i, chance in zip(flown, balance([chances[i] for i in flown], [sizes[i] for i in flown], dice)):
         chances[i] = chance
     rest = [i for i, c in enumerate(chances) if EPS < c < 1 - EPS]
-    picks = np.array(list(product((0.0, 1.0), repeat=len(rest)))).reshape(-1, len(rest))
+    picks = np.array(list(product((0.0, 1.0), repeat=len(rest)))).reshape(2 ** len(rest), len(rest))
     open_sizes, open_chances = np.array([sizes[i] for i in rest], float), np.array([chances[i] for i in rest], float)
     off = np.abs(picks @ open_sizes - open_chances @ open_sizes) + np.abs(picks.sum(axis=1) - open_chances.sum())
     for i, taken in zip(rest, picks[off.argmin()]):
