@@ -28,6 +28,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 CACHED_WORDS = 400_000
+#: Control tokens of the vocabulary, which its rank file leaves out.  Where a
+#: text holds one's name, the tokenizer reads the token.
+CONTROL_TOKENS = {"<|endoftext|>": 50256}
 
 
 class _Encoder(dict):
@@ -39,6 +42,8 @@ class _Encoder(dict):
         with open(rank_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.control = {name: np.array([i], "<u4").tobytes() for name, i in CONTROL_TOKENS.items()}
+        self.names = re.compile("(" + "|".join(map(re.escape, self.control)) + ")")
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -49,7 +54,8 @@ class _Encoder(dict):
         return ids
 
     def text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, _CHUNKS.findall(text)))
+        parts = self.names.split(text)
+        return b"".join(self.control[part] if k % 2 else b"".join(map(self.__getitem__, _CHUNKS.findall(part))) for k, part in enumerate(parts))
 
 
 def tokenize(docs: DataFrame, rank_file: str, end_id: int = 0) -> DataFrame:
