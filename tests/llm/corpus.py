@@ -1,8 +1,11 @@
 """Small made-up documents, with odd rows, and plain definitions to compare
 the operators with."""
 
+import hashlib
 import random
+import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 SPACES = " \t\n\x0b\f\r"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, key string"
@@ -71,3 +74,77 @@ def measures(text):
     covered = {k + j for k, w in enumerate(windows) if seen[w] > 1 for j in range(5)}
     lines = [x for x in (text or "").split("\n") if x.strip(SPACES)]
     return len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered)
+
+
+def sha256(*parts):
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def hash_tree(leaves, fanout):
+    """Root and, per leaf, the siblings before and after it at each level."""
+    paths, nodes, width = [[] for _ in leaves], leaves, 1
+    while len(nodes) > 1:
+        for i, path in enumerate(paths):
+            at = i // width
+            start = at - at % fanout
+            path.append(("".join(nodes[start:at]), "".join(nodes[at + 1 : start + fanout])))
+        nodes = [sha256(*nodes[k : k + fanout]) for k in range(0, len(nodes), fanout)]
+        width *= fanout
+    return nodes[0], paths
+
+
+def manifest(docs, fanout):
+    """Leaf, source root, root and path of every document, as a set."""
+    framed = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
+    leaf = lambda d: sha256(*map(framed, (d[0], d[3], d[2], d[4], d[1])))
+    source = lambda d: (d[3] is not None, (d[3] or "").encode())
+    sources = []
+    for _, own in groupby(sorted(docs, key=source), source):
+        own = sorted(own, key=lambda d: (d[0] is not None, d[0] or 0, leaf(d)))
+        sources.append((own, [leaf(d) for d in own], *hash_tree([leaf(d) for d in own], fanout)))
+    root, tops = hash_tree([s[2] for s in sources], fanout)
+    return {
+        (d[0], own_leaf, subroot, root, tuple(path + top))
+        for (own, leaves, subroot, paths), top in zip(sources, tops) for d, own_leaf, path in zip(own, leaves, paths)
+    }
+
+
+def collocations(docs, min_count, top=2000):
+    counts, words = defaultdict(Counter), Counter()
+    for _, text, lang, *_ in docs:
+        lang = "und" if lang is None else lang
+        for piece in re.split("[.,;:!?\n-\r]", lower(text or "")):
+            run = [w for w in re.split("[ \t]+", piece) if w]
+            words[lang] += len(run)
+            for n in (1, 2, 3):
+                counts[lang].update(tuple(run[k : k + n]) for k in range(len(run) - n + 1))
+    found = set()
+    for lang, count in counts.items():
+        often = {p: a for p, a in count.items() if len(p) > 1 and a >= min_count}
+        scored = []
+        for phrase, a in often.items():
+            if any(2 * b >= a and phrase in (p[:2], p[1:]) for p, b in often.items() if len(p) == 3 > len(phrase)):
+                continue
+            parts = [(count[phrase[:k]], count[phrase[k:]]) for k in range(1, len(phrase))]
+            score, _, left, right = min((10**6 * a * a // (l * r), k, l, r) for k, (l, r) in enumerate(parts))
+            scored.append((-score, -a, " ".join(phrase).encode(), left, right))
+        found |= {(lang, k + 1, p.decode(), -a, l, r, words[lang], -s) for k, (s, a, p, l, r) in enumerate(sorted(scored)[:top])}
+    return found
+
+
+def source_targets(docs, weights=(5, 2, 1), most=3):
+    """Targets by sharing out again what sources above their cap can't take."""
+    sizes = Counter()
+    for _, text, _, source, *_ in docs:
+        sizes[source] += len((text or "").encode().split())
+    order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
+    weight = {s: weights[k % len(weights)] for k, s in enumerate(order)}
+    full = set()
+    while True:
+        rest = sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        share = sum(weight[s] for s in order if s not in full)
+        target = {s: most * sizes[s] if s in full else rest * weight[s] / share for s in order}
+        above = {s for s in order if s not in full and target[s] > most * sizes[s]}
+        if not above:
+            return target
+        full |= above

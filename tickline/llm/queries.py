@@ -13,6 +13,8 @@ from tickline.llm.masked_lm import pseudo_likelihood
 from tickline.llm.mixing import mix_sources
 from tickline.llm.near_dup import near_duplicates
 from tickline.llm.packing import pack, piece_checksums
+from tickline.llm.phrases import collocations
+from tickline.llm.pieces import decode_pieces, encode_pieces
 from tickline.llm.quality import score_quality
 from tickline.llm.rules import apply_rules
 from tickline.llm.secrets import find_secrets, span_text
@@ -95,3 +97,21 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
         F.sha2(known.cast("binary"), 256).alias("base_sha256"), span_text("spans").alias("spans"), count(3).alias("n_random"),
     )
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the text they decode to, as
+    digests, with a checksum of the bytes that each piece covers."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read(spark, tables_dir, "documents"), model)
+    digests = encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids",
+        F.crc32("spans").alias("spans_crc32"),
+    )
+    decoded = decode_pieces(digests, model)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"), "spans_crc32")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read(spark, tables_dir, "documents"))

@@ -100,9 +100,13 @@ def _mark(string: str) -> int:
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, list[int]]]:
     """Start, end, length band, mark and the decoys' marks of every string
     that no known form overlaps."""
-    letters = None
+    letters, passed, reach = None, 0, 0
     for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for start, _, end in known):
+        # Both lists are in order, so the known forms that start before the string ends are read once.
+        while passed < len(known) and known[passed][0] < m.end():
+            reach = max(reach, known[passed][2])
+            passed += 1
+        if reach > m.start():
             continue
         if letters is None:
             letters = re.sub(r"[^A-Za-z0-9]+", "", CANDIDATE.sub("", text))
