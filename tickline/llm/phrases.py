@@ -4,9 +4,9 @@ A Rabin-Karp fingerprint stands for every run of one to ``max_words`` words.
 It is the difference of two prefix sums of a polynomial over the words'
 hashes, so a task computes all fingerprints of a stretch of text at once, and
 counts them before anything moves.  The shuffle adds up fingerprints, in
-buckets of bounded size, and keeps a pointer to one occurrence of each.  Only
-for fingerprints that are frequent enough is the phrase read from the text
-that the pointer names.
+buckets of bounded size, and keeps a pointer to one document that holds each.
+Only for fingerprints that are frequent enough is the phrase looked up in the
+text that the pointer names.
 
 A second, short checksum travels with each fingerprint.  Where one
 fingerprint came with two checksums, different phrases share it: these few
@@ -32,18 +32,18 @@ _TABLE = bytes.maketrans(BREAKS + SPACES, b"\n" * len(BREAKS) + b" " * len(SPACE
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 2**64)
 #: A task counts this many words at a time; a bucket gets the runs of about as many characters.
-HELD_WORDS = 2_000_000
-BUCKET_CHARS = 16_000_000
+HELD_WORDS = 1_000_000
+BUCKET_CHARS = 8_000_000
 KNOWN_WORDS = 1_000_000
 
 COUNTED = pa.schema([
     ("lang", pa.string()), ("bucket", pa.int64()), ("words", pa.int64()), ("prints", pa.binary()), ("checks", pa.binary()),
-    ("counts", pa.binary()), ("docs", pa.binary()), ("places", pa.binary()),
+    ("counts", pa.binary()), ("docs", pa.binary()),
 ])
 FOUND = pa.schema([
-    ("lang", pa.string()), ("print", pa.int64()), ("count", pa.int64()), ("shared", pa.bool_()), ("doc", pa.int64()), ("place", pa.int64()),
-    ("length", pa.int64()),
+    ("lang", pa.string()), ("print", pa.int64()), ("count", pa.int64()), ("shared", pa.bool_()), ("doc", pa.int64()),
 ])
+PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("length", pa.int64()), ("count", pa.int64())])
 
 
 def sql_schema(schema: pa.Schema) -> str:
@@ -122,7 +122,6 @@ def count_runs(docs: DataFrame, buckets: int, max_words: int, bits: int) -> Data
         hashes = np.concatenate([h for _, h in held])
         sizes = np.array([len(h) for _, h in held])
         keys = np.repeat(np.array([d for d, _ in held], np.int64), sizes)
-        within = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         prints, checks, places, lengths = _runs(hashes, max_words, bits)
         # Phrases that share a fingerprint stay apart by their checksums.
         order, starts = _groups(prints, checks)
@@ -130,10 +129,10 @@ def count_runs(docs: DataFrame, buckets: int, max_words: int, bits: int) -> Data
         first = order[starts]
         bucket = prints[first] % np.uint64(buckets)
         # In the order of the text, neighbours share their document, which packs well.
-        into = np.lexsort((first, bucket))
+        into = np.lexsort((places[first], bucket))
         first, counts, bucket = first[into], counts[into], bucket[into]
         edges = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(first)) if len(first) else [0]
-        columns = [prints[first], checks[first], counts.astype(np.uint32), keys[places[first]], (within[places[first]] << 8 | lengths[first]).astype(np.int64)]
+        columns = [prints[first], checks[first], counts.astype(np.uint32), keys[places[first]]]
         rows = [
             (lang, int(bucket[a]), int(counts[a:b][lengths[first[a:b]] == 1].sum()), *[column[a:b].tobytes() for column in columns])
             for a, b in zip(edges[:-1], edges[1:])
@@ -164,36 +163,51 @@ def _adder(min_count: int):
     without a fingerprint for the number of words."""
 
     def add(key: tuple, table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        prints, checks, counts = read("prints", np.uint64), read("checks", np.uint16), read("counts", np.uint32)
-        docs, places = read("docs", np.int64), read("places", np.int64)
+        prints, checks = _unpacked(table["prints"], np.uint64), _unpacked(table["checks"], np.uint16)
         order, starts = _groups(prints, np.zeros_like(checks))
-        checks, counts = checks[order], counts[order].astype(np.int64)
-        total, shared = np.add.reduceat(counts, starts), np.minimum.reduceat(checks, starts) != np.maximum.reduceat(checks, starts)
+        checks, counts = checks[order], _unpacked(table["counts"], np.uint32)[order]
+        total = np.add.reduceat(counts, starts, dtype=np.int64)
         often = total >= min_count
-        first = order[starts][often]
-        n = len(first)
-        lang, words = key[0].as_py(), sum(table["words"].to_pylist())
-        return pa.table([
-            pa.array([lang] * (n + 1), pa.string()), pa.array([None, *prints[first].astype(np.int64).tolist()], pa.int64()),
-            pa.array([words, *total[often].tolist()], pa.int64()), pa.array([False, *shared[often].tolist()]),
-            pa.array([None, *docs[first].tolist()], pa.int64()), pa.array([None, *(places[first] >> 8).tolist()], pa.int64()),
-            pa.array([None, *(places[first] & 255).tolist()], pa.int64()),
-        ], schema=FOUND)
+        shared = np.minimum.reduceat(checks, starts) != np.maximum.reduceat(checks, starts)
+        first = order[starts[often]]
+        found = [prints[first].astype(np.int64), total[often], shared[often], _unpacked(table["docs"], np.int64)[first]]
+        words = sum(table["words"].to_pylist())
+        columns = [[key[0].as_py()] * (len(first) + 1)] + [[head, *column.tolist()] for head, column in zip((None, words, False, None), found)]
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, FOUND)], schema=FOUND)
 
     return add
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The phrase that each pointer names."""
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            words = words_of(row["text"])
-            for p in row["pointers"]:
-                phrase = b" ".join(words[p["place"] : p["place"] + p["length"]]).decode()
-                rows.append((row["lang"], phrase, p["length"], p["count"]))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["lang", "phrase", "length", "count"])
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The packed arrays of all rows, end to end."""
+    parts = []
+    for chunk in column.chunks:
+        offsets = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1]
+        parts.append(np.frombuffer(chunk.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view(kind))
+    return np.concatenate(parts)
+
+
+def _phrase_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows) if rows else [[]] * 4, PHRASES)], schema=PHRASES)
+
+
+def _named(docs: DataFrame, max_words: int, bits: int) -> DataFrame:
+    """The phrases that ``pointers`` (fingerprints and counts) mean, read from ``text``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Hashes()
+        for batch in batches:
+            rows = []
+            for lang, text, pointers in zip(*[column.to_pylist() for column in batch.columns]):
+                words = words_of(text)
+                prints, _, places, lengths = _runs(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), max_words, bits)
+                order = np.argsort(prints)
+                wanted = np.array([p["print"] for p in pointers], np.int64).astype(np.uint64)
+                for pointer, k in zip(pointers, order[np.searchsorted(prints, wanted, sorter=order)]):
+                    rows.append((lang, b" ".join(words[places[k] : places[k] + lengths[k]]).decode(), int(lengths[k]), pointer["count"]))
+            yield _phrase_batch(rows)
+
+    return docs.select("lang", "text", "pointers").mapInArrow(run, sql_schema(PHRASES))
 
 
 def _recount(docs: DataFrame, shared: np.ndarray, max_words: int, bits: int) -> DataFrame:
@@ -208,10 +222,9 @@ def _recount(docs: DataFrame, shared: np.ndarray, max_words: int, bits: int) ->
                 prints, _, places, lengths = _runs(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), max_words, bits)
                 for k in np.flatnonzero(np.isin(prints, shared)):
                     found[lang, b" ".join(words[places[k] : places[k] + lengths[k]]).decode(), int(lengths[k])] += 1
-            rows = [(*phrase, count) for phrase, count in found.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["lang", "phrase", "length", "count"])
+            yield _phrase_batch([(*phrase, count) for phrase, count in found.items()])
 
-    return docs.select("lang", "text").mapInArrow(run, "lang string, phrase string, length long, count long")
+    return docs.select("lang", "text").mapInArrow(run, sql_schema(PHRASES))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, bits: int = 64) -> tuple[DataFrame, DataFrame]:
@@ -232,10 +245,9 @@ def frequent_phrases(docs: DataFrame, min_count: int = 10, max_words: int = 3, b
     words = found.where("print is null").groupBy("lang").agg(F.sum("count").alias("words"))
     pointers = (
         found.where("print is not null and not shared").groupBy("doc", "lang")
-        .agg(F.collect_list(F.struct("place", "length", "count")).alias("pointers"))
+        .agg(F.collect_list(F.struct("print", "count")).alias("pointers"))
     )
-    named = rows.join(pointers, ["doc", "lang"]).select("lang", "text", "pointers")
-    phrases = named.mapInArrow(_texts, "lang string, phrase string, length long, count long")
+    phrases = _named(rows.join(pointers, ["doc", "lang"]), max_words, bits)
     shared = found.where("shared").select("print").distinct()
     if not shared.isEmpty():
         # Two phrases in 2 ** 64 fingerprints: a handful, whatever the corpus.
