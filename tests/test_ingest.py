@@ -45,7 +45,7 @@ def test_overlapping_trade_downloads_merge(spark):
     download(range(10))
     download(range(8, 15))
     assert sorted(r.trade_id for r in read_partitions(spark, path, trades.TRADE_TABLE).collect()) == list(range(15))
-    assert [r.trade_id for r in spark.read.parquet(f"{path}_quarantine").collect()] == [9]
+    assert [r.trade_id for r in read_partitions(spark, f"{path}_quarantine", trades.TRADE_TABLE).collect()] == [9]
 
 
 @pytest.mark.parametrize("text,whole", [

@@ -13,6 +13,7 @@ from tickline.plans.features import training_from
 from tickline.operators import models as model_ops
 from tickline.schemas import FEATURES
 from tickline.session import fresh_path
+from tickline.sources.sinks import read_partitions
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -77,10 +78,10 @@ def test_every_arrival_is_answered_once_over_a_restart(spark, tables, weights):
         live.stream_answers(spark, base, model, f"{base}/answers", f"{base}/checkpoint", max_files=1)
     got = {
         (r.request_id, r.received_at): (r.answer.client, r.answer.BTC_close_prediction, r.answer.error)
-        for r in spark.read.schema(live.ANSWERS).parquet(f"{base}/answers").collect()
+        for r in read_partitions(spark, f"{base}/answers", live.ANSWERS).collect()
     }
     rows = requests.distinct().collect()
-    assert spark.read.parquet(f"{base}/answers").count() == len(got) == len({(r.request_id, r.received_at) for r in rows})
+    assert read_partitions(spark, f"{base}/answers", live.ANSWERS).count() == len(got) == len({(r.request_id, r.received_at) for r in rows})
     for r in rows:
         price, error = _answer(weights, r.body)
         client, found, reason = got[r.request_id, r.received_at]

@@ -12,6 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tickline.operators import changes
 from tickline.plans import features, live
 from tickline.schemas import TABLES
 from tickline.session import fresh_path
@@ -170,3 +171,19 @@ def test_late_and_revised_bars_correct_history_over_micro_batches_and_a_restart(
     rows = sorted(live.read_history(spark, base).collect())
     assert rows == sorted(expected.select(*live.HISTORY_COLUMNS).collect())
     assert len(rows) == 12
+
+
+def test_a_bar_that_is_a_month_late_touches_four_minutes(spark, monkeypatch):
+    """Forty days of minutes, five a day; then one bar of the first days comes again."""
+    base = fresh_path(spark, "month")
+    minutes = [1440 * day + m for day in range(40) for m in range(5)]
+    feed = spark.createDataFrame([_bar(m, s, 100.0 + m % 7, i) for i, m in enumerate(minutes) for s in ("BTCUSDT", "ETHUSDT")], TABLES["kline_feed"])
+    updates = feed_ops.live_updates(feed_ops.closed_bars(feed), {"BTC": "BTCUSDT", "ETH": "ETHUSDT"})
+    jobs.upsert_live(spark, updates, base)
+    at = 1_772_323_200_000 + (1440 * 3 + 3) * 60_000
+    touched = spark.createDataFrame([(at, dt.date(2026, 3, 4))], "open_time long, date date")
+    read = []
+    monkeypatch.setattr(live, "dates_around", lambda *a: read.extend(changes.dates_around(*a)) or read)
+    rows = sorted(live.touched_history(spark, base, touched).collect(), key=lambda r: r.time_numeric)
+    assert [r.time_numeric for r in rows] == [1_772_323_200 + 60 * m for m in (4323, 4324, 5760, 5761)]
+    assert all(r.BTC_lag_3 is not None for r in rows) and read == [dt.date(2026, 3, d) for d in (3, 4, 5)]

@@ -155,8 +155,12 @@ def historical_features(
     returns, three-bar ranges, the first-over-second price ratio and the
     epoch-second key.  Rows with any null or NaN are dropped after the
     windows run, so N clean pair minutes give N - 2 rows."""
+    return pair_features(pair_rows(bars, assets), assets, bucket_ms)
+
+
+def pair_features(rows: DataFrame, assets: Mapping[str, str] = PAIR, bucket_ms: int = DAY_MS) -> DataFrame:
+    """``historical_features`` of minutes that are already aligned."""
     names = list(assets)
-    rows = pair_rows(bars, assets)
 
     def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
         for a in names:

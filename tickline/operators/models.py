@@ -53,6 +53,14 @@ def predict(model: PipelineModel, df: DataFrame, out: str = "prediction") -> Dat
     return scored if out == "prediction" else scored.withColumnRenamed("prediction", out)
 
 
+def keeping_all_rows(model: PipelineModel) -> PipelineModel:
+    """The model for rows whose features are never null.  The filter that
+    skips other rows would be pushed below the features' own expressions and
+    compute these once more for each feature."""
+    assembler, *others = model.stages
+    return PipelineModel([assembler.copy().setHandleInvalid("keep"), *others])
+
+
 def assemble(df: DataFrame, features: Sequence[str] = FEATURES, out: str = "features") -> DataFrame:
     """Packs the feature columns, in order, into an array<double> column;
     rows with a null feature are excluded."""

@@ -116,6 +116,14 @@ STORED_CANDLES = T.StructType(
     ]
 )
 
+CANDLE_SUMMARY = T.StructType(
+    [
+        T.StructField("bars", T.LongType()),
+        T.StructField("bars_with_bad_price", T.LongType()),
+        T.StructField("date", T.DateType()),
+    ]
+)
+
 _PRICES = ["open", "high", "low", "close", "volume"]
 
 
@@ -144,15 +152,16 @@ def ingest_candles(spark: SparkSession, bars: DataFrame, table_path: str) -> Dat
     and bars whose landed price text did not parse."""
     values = [f.name for f in STORED_CANDLES.fields if f.name not in ("symbol", "timestamp", "date")]
     latest = F.max(F.struct("landed_at", *[c for c in values if c != "landed_at"]))
-    merge_into(
+    dates = merge_into(
         spark, candle_table(bars), table_path, keys=["symbol", "timestamp"], partition_col="date",
         merge=[latest[c].alias(c) for c in values], schema=STORED_CANDLES,
     )
-    summary = read_partitions(spark, table_path, STORED_CANDLES).groupBy("date").agg(
-        F.count(F.lit(1)).alias("bars"), F.sum(F.col("bad_price").cast("int")).alias("bars_with_bad_price")
+    merged = read_partitions(spark, table_path, STORED_CANDLES).where(F.col("date").isin(dates))
+    summary = merged.groupBy("date").agg(
+        F.count(F.lit(1)).alias("bars"), F.count_if("bad_price").alias("bars_with_bad_price")
     )
     write_partitions(summary, f"{table_path}_validation", ["date"])
-    return spark.read.parquet(f"{table_path}_validation")
+    return read_partitions(spark, f"{table_path}_validation", CANDLE_SUMMARY)
 
 
 def candle_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tickline.plans.oracle import clean_bars_sql, ms_timestamp_sql
 from tickline.schemas import FEATURES
 from tickline.session import fresh_path, materialize
 from tickline.sources.landed import read_table
-from tickline.sources.sinks import create_table, read_partitions, write_partitions
+from tickline.sources.sinks import read_partitions, write_partitions
 
 
 def features_from(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -377,15 +377,18 @@ FEATURE_TABLE = T.StructType(
 )
 
 
-def store_features(spark: SparkSession, features: DataFrame, path: str) -> None:
-    """Writes the feature table, typed to its declared schema, partitioned
-    by UTC date; a rerun replaces the dates it writes and nothing else."""
-    create_table(spark, path, FEATURE_TABLE, ["date"])
-    typed = features.select(
+def typed_features(features: DataFrame) -> DataFrame:
+    """Feature rows in the declared schema, with their UTC date."""
+    return features.select(
         *[F.col(f.name).cast(f.dataType) for f in FEATURE_TABLE.fields if f.name != "date"],
         utc_date(F.col("time_numeric") * 1000).alias("date"),
     )
-    write_partitions(typed, path, ["date"])
+
+
+def store_features(spark: SparkSession, features: DataFrame, path: str) -> None:
+    """Writes the feature table, typed to its declared schema, partitioned
+    by UTC date; a rerun replaces the dates it writes and nothing else."""
+    write_partitions(typed_features(features), path, ["date"])
 
 
 def table_append(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ checkpoint folder; each function returns the table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ from tickline.functions.numbers import pair_ratio, safe_divide
 from tickline.functions.times import epoch_seconds, utc_date
 from tickline.operators import bars as bar_ops
 from tickline.operators import models as model_ops
+from tickline.operators.changes import dates_around, reached
 from tickline.operators.sequence import DAY_MS, series_window
 from tickline.operators.signals import buy_signal
 from tickline.plans.features import training_from
@@ -26,9 +29,10 @@ from tickline.plans.models import answer_requests, fit_on_train
 from tickline.plans.oracle import clean_bars_sql, decimal_sql, ms_timestamp_sql
 from tickline.plans.predictions import latest_scores
 from tickline.schemas import FEATURES, PAIR
-from tickline.session import fresh_path, materialize
+from tickline.session import fresh_path, materialize, scratch_copy
+from tickline.sources import versions
 from tickline.sources.landed import read_table, stream_table
-from tickline.sources.sinks import create_table, merge_into
+from tickline.sources.sinks import merge_into, read_partitions
 from tickline.streaming import feed as feed_ops
 from tickline.streaming import jobs
 
@@ -241,6 +245,7 @@ def write_back_scores(spark: SparkSession, scores: DataFrame, path: str) -> None
             F.col("BTC_close_prediction"),
             F.col("BTC_ETH_ratio"),
             F.col("BTC_buy_sell_signal"),
+            (F.col("unscored_because") if "unscored_because" in scores.columns else F.lit(None).cast("string")).alias("unscored_because"),
         ).alias("score"),
     )
     jobs.upsert_live(spark, updates, path)
@@ -326,19 +331,31 @@ def _with_ratio(rows: DataFrame) -> DataFrame:
     return rows.withColumn("BTC_ETH_ratio", pair_ratio("BTC_close", "ETH_close"))
 
 
-def touched_history(live: DataFrame, first: int, last: int, depth: int = 3) -> DataFrame:
-    """``batch_history`` of the stored minutes whose row or lags a change
-    between the open times ``first`` and ``last`` can alter: those from
-    ``first`` to the ``depth``-th complete minute after ``last``.  Minutes
-    without enough history, or no longer complete, have null lags."""
-    at = F.col("time_numeric") * 1000
-    complete = live.where(F.col("BTC_close").isNotNull() & F.col("ETH_close").isNotNull()).select(at.alias("at"))
-    before = complete.where(F.col("at") < first).orderBy(F.desc("at")).limit(depth).agg(F.min("at")).first()[0]
-    after = complete.where(F.col("at") > last).orderBy("at").limit(depth).agg(F.max("at")).first()[0]
-    reached = live.where(at.between(first if before is None else before, last if after is None else after))
+def touched_history(spark: SparkSession, live_path: str, touched: DataFrame, depth: int = 3) -> DataFrame:
+    """``batch_history`` of the stored minutes that changes at the ``touched``
+    ones (``open_time``, ``date``) can alter: these, and up to ``depth``
+    complete minutes after each.  Only the dates that hold them and their
+    history are read.  Minutes without enough history, or no longer complete,
+    have null lags."""
+    both = F.col("BTC_close").isNotNull() & F.col("ETH_close").isNotNull()
+
+    def live(dates: list | None = None) -> DataFrame:
+        stored = jobs.read_live(spark, live_path)
+        if dates is not None:
+            stored = stored.where(F.col("date").isin(dates))
+        return feed_ops.live_rows_from_state(stored).withColumn("date", utc_date(F.col("time_numeric") * 1000))
+
+    stored = [dt.date.fromisoformat(name.removeprefix("date=")) for name in versions.partitions(spark, live_path)]
+    changed = [row[0] for row in touched.select("date").distinct().collect()]
+    complete = jobs.read_live(spark, live_path).where(F.col("BTC.close").isNotNull() & F.col("ETH.close").isNotNull())
+    near = live(dates_around(complete, stored, changed, depth))
+    marked = near.withColumn("open_time", F.col("time_numeric") * 1000).join(
+        touched.select("open_time", F.lit(True).alias("changed")), "open_time", "left"
+    ).withColumn("changed", F.coalesce("changed", F.lit(False))).where(both | F.col("changed"))
+    incomplete = marked.where(~both).count()
+    rows = reached(marked, "open_time", depth, incomplete).drop("open_time", "changed", "date")
     lags = [f"{a}_lag_{n}" for a in PAIR for n in (1, 2, 3)]
-    history = batch_history(reached).select("time_numeric", *lags)
-    return reached.where(at >= first).join(history, "time_numeric", "left")
+    return rows.join(batch_history(near.drop("date")).select("time_numeric", *lags), "time_numeric", "left")
 
 
 HISTORY = T.StructType(
@@ -363,9 +380,8 @@ def run_history(
     micro-batch, the history of the minutes it touched."""
     live_path = f"{base}/live"
 
-    def store(first: int, last: int) -> None:
-        live = feed_ops.live_rows_from_state(jobs.read_live(spark, live_path))
-        rows = _with_ratio(touched_history(live, first, last)).select(
+    def store(touched: DataFrame) -> None:
+        rows = _with_ratio(touched_history(spark, live_path, touched)).select(
             "time_numeric",
             F.struct(F.current_timestamp().alias("stored_at"), *HISTORY_COLUMNS[1:]).alias("latest"),
             utc_date(F.col("time_numeric") * 1000).alias("date"),
@@ -381,8 +397,7 @@ def run_history(
 
 
 def read_history(spark: SparkSession, base: str) -> DataFrame:
-    create_table(spark, f"{base}/history", HISTORY, ["date"])
-    table = spark.read.schema(HISTORY).parquet(f"{base}/history").where(F.col("latest.BTC_lag_3").isNotNull())
+    table = read_partitions(spark, f"{base}/history", HISTORY).where(F.col("latest.BTC_lag_3").isNotNull())
     return table.select("time_numeric", *[F.col("latest")[c].alias(c) for c in HISTORY_COLUMNS[1:]])
 
 
@@ -452,18 +467,25 @@ def run_signals(
 ):
     """Keeps the live table current and scores, after each micro-batch, the
     minutes whose features it changed.  A minute that lost a feature loses
-    its score."""
+    its score; the stored row says why it has none."""
     model, spec = model_ops.load_model(model_path), load_spec(spark, model_path)
     intrabar = {f"{a}_{old}": f"{a}_intrabar_{new}" for a in PAIR for old, new in (("price_change", "change"), ("volatility", "range"))}
 
-    def score(first: int, last: int) -> None:
-        live = feed_ops.live_rows_from_state(jobs.read_live(spark, live_path))
-        rows = materialize(touched_history(live, first, last).withColumnsRenamed(intrabar), "touched")
-        scores = score_rows(model, spec, rows.where(F.col("BTC_lag_3").isNotNull())).select(
-            "time_numeric", "BTC_close_prediction", "BTC_ETH_ratio", "BTC_buy_sell_signal"
-        )
-        found = rows.select("time_numeric", (F.col("time_numeric") * 1000).alias("open_time")).join(scores, "time_numeric", "left")
-        write_back_scores(spark, found, live_path)
+    def score(touched: DataFrame) -> None:
+        with scratch_copy(touched_history(spark, live_path, touched).withColumnsRenamed(intrabar), "touched") as rows:
+            scores = score_rows(model, spec, rows.where(F.col("BTC_lag_3").isNotNull())).select(
+                "time_numeric", "BTC_close_prediction", "BTC_ETH_ratio", "BTC_buy_sell_signal"
+            )
+            reason = (
+                F.when(F.col("BTC_close").isNull() | F.col("ETH_close").isNull(), "incomplete")
+                .when(F.col("BTC_lag_3").isNull(), "short_history")
+                .when(F.col("BTC_close_prediction").isNull(), "missing_feature")
+            )
+            found = rows.join(scores, "time_numeric", "left").select(
+                (F.col("time_numeric") * 1000).alias("open_time"), "BTC_close_prediction", "BTC_ETH_ratio", "BTC_buy_sell_signal",
+                reason.alias("unscored_because"),
+            )
+            write_back_scores(spark, found, live_path)
 
     return jobs.stream_live_table(spark, tables_dir, live_path, checkpoint, max_files=max_files, every=every, then=score)
 
@@ -587,7 +609,7 @@ def stream_request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     model_ops.save_model(fit_on_train(training_from(spark, tables_dir)), model_path)
     out, ck = _run(spark, "answers")
     stream_answers(spark, tables_dir, model_path, out, ck)
-    return spark.read.schema(ANSWERS).parquet(out).select("request_id", "received_at", "answer.*")
+    return read_partitions(spark, out, ANSWERS).select("request_id", "received_at", "answer.*")
 
 
 # -- reconciliation ------------------------------------------------------------------------------

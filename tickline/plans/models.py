@@ -248,7 +248,7 @@ def score_requests(requests: DataFrame, model_path: str) -> DataFrame:
 def answer_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
     """Every request with the model's prediction or an error; works on tables
     and on streams."""
-    scored = model_ops.predict(model, parse_requests(requests))
+    scored = model_ops.predict(model_ops.keeping_all_rows(model), parse_requests(requests))
     return scored.select(
         "request_id", "received_at", "client",
         F.when(F.col("error").isNull(), F.col("prediction")).alias("BTC_close_prediction"),

@@ -117,12 +117,12 @@ def ingest_trades(
     non-positive price, with the same columns, to a quarantine table read
     from the written one (the price filter is pushed to its scan)."""
     values = [f.name for f in TRADE_TABLE.fields if f.name not in ("trade_id", "symbol", "date")]
-    merge_into(
+    dates = merge_into(
         spark, typed(trades).withColumn("date", utc_date("trade_time")), table_path,
         keys=["trade_id"], also_by=["symbol"], partition_col="date",
         merge=[F.max(F.struct(*values))[c].alias(c) for c in values], schema=TRADE_TABLE,
     )
-    written = read_partitions(spark, table_path, TRADE_TABLE)
+    written = read_partitions(spark, table_path, TRADE_TABLE).where(F.col("date").isin(dates))
     bad = written.where(F.col("price").isNull() | (F.col("price") <= 0))
     write_partitions(bad, quarantine_path, ["symbol", "date"])
 

@@ -12,9 +12,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickline.sources.files import remove
+
 _LOCAL_ROOTS: dict[int, str] = {}
 
 
@@ -53,3 +57,16 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = fresh_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def scratch_copy(df: DataFrame, name: str = "scratch") -> Iterator[DataFrame]:
+    """A written copy of ``df`` that is deleted at the end of the block, for
+    rows that a repeated job reads more than once."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        remove(spark, path)

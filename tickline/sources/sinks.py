@@ -1,94 +1,45 @@
 """Writers: partitioned tables that reruns replace instead of duplicating,
 keyed merges, and JSON Lines exports.
 
-* ``write_partitions`` uses dynamic partition overwrite: a rerun replaces
-  exactly the partitions it writes and leaves all others untouched.
-* ``merge_into`` is an upsert on plain Parquet.  The rows of the touched
-  partitions are read (partition pruning), combined with the updates by a
-  per-key aggregate, checkpointed to the shared checkpoint folder (so the
-  write never reads the files it replaces, and a lost executor does not
-  recompute the merge from the source) and written back with dynamic
-  partition overwrite.  The merge aggregates are commutative and
-  idempotent (latest version wins), so applying a batch twice, or batches
-  in another order, gives the same table.  Before the stored partitions are
-  replaced, the table notes where the merged copy lies; a merge that finds
-  such a note first finishes the replacement that a crash cut short.
+* ``write_partitions`` replaces exactly the partitions it has rows of.
+* ``merge_into`` is an upsert.  The rows of the touched partitions are read,
+  combined with the updates by a per-key aggregate and written as new
+  partitions.  The merge aggregates are commutative and idempotent (latest
+  version wins), so applying a batch twice, or batches in another order,
+  gives the same table.
+
+Both publish their change at once (:mod:`tickline.sources.versions`): a reader
+sees the whole old or the whole new table, also after an interrupted write.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.session import fresh_path, materialize
+from tickline.session import scratch_copy
+from tickline.sources import versions
 
 
-def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], cleared: Sequence[str] = ()) -> None:
     """Writes ``df`` partitioned by ``partition_cols``, replacing only the
-    partitions present in ``df``.
+    partitions present in ``df`` or named in ``cleared``.
 
     The rows are rebalanced on the partition columns first: adaptive
     execution merges small output partitions (few files per table
     partition) and splits a hot one (a busy symbol-day) across tasks.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
-
-
-def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    """Appends ``df`` (a rerun duplicates rows; prefer write_partitions)."""
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+    versions.replace(df.hint("rebalance", *partition_cols), path, partition_cols, cleared)
 
 
 def read_partitions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Reads a table written by write_partitions with its declared schema
-    (partition columns included in ``schema``)."""
-    return spark.read.schema(schema).parquet(path)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def create_table(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str]):
-    """Creates an empty table with the declared schema if none exists."""
-    if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("append").partitionBy(
-            *partition_cols
-        ).parquet(path)
-
-
-PENDING = "_pending"
-
-
-def _note(spark: SparkSession, path: str, merged: str) -> None:
-    """Notes in the table's folder where a merged copy lies that still has to
-    replace stored partitions; empty text: nowhere."""
-    spark.createDataFrame([(merged,)], "merged string").coalesce(1).write.mode("overwrite").text(f"{path}/{PENDING}")
-
-
-def _finish_replacement(spark: SparkSession, path: str, schema: T.StructType, parts: Sequence[str]) -> None:
-    """Repeats the replacement of partitions that a crash interrupted."""
-    try:
-        note = spark.read.text(f"{path}/{PENDING}").first()
-    except AnalysisException:
-        return
-    if note and note[0]:
-        write_partitions(spark.read.schema(schema).parquet(note[0]), path, parts)
-        _note(spark, path, "")
+    """Reads a table written by write_partitions or merge_into with its
+    declared schema (partition columns included in ``schema``)."""
+    return versions.read(spark, path, schema)
 
 
 def merge_into(
@@ -101,47 +52,34 @@ def merge_into(
     merge: Sequence[Column],
     schema: T.StructType,
     also_by: Sequence[str] = (),
-) -> None:
+) -> list[dt.date]:
     """Upserts ``updates`` into the table at ``path``, which is created if
-    there is none.  The table is partitioned by ``also_by`` and then
-    ``partition_col``.
+    there is none, and returns the touched values of ``partition_col``.  The
+    table is partitioned by ``also_by`` and then ``partition_col``.
 
     ``merge`` are aggregate columns that combine the stored row and the
     update rows of one key (for example ``max(struct(version, ...))``);
     they must be commutative and idempotent.  ``schema`` is the stored
     schema, partition column included.  Only partitions touched by the
-    updates are read and rewritten.  One merge at a time may write a table.
+    updates are read and rewritten.
     """
-    updates = updates.select(*[f.name for f in schema.fields])
     parts = [*also_by, partition_col]
-
-    def merged(rows: DataFrame) -> DataFrame:
-        found = rows.groupBy(*dict.fromkeys([*keys, *parts])).agg(*merge)
-        return found.select(*[f.name for f in schema.fields])
-
-    if not table_exists(spark, path):
-        create_table(spark, path, schema, parts)
-        write_partitions(merged(updates), path, parts)
-        return
-    _finish_replacement(spark, path, schema, parts)
-    updates = materialize(updates, "updates")
-    touched = updates.select(*parts).distinct()
-    dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
-    stored = read_partitions(spark, path, schema).where(F.col(partition_col).isin(dates))
-    if also_by:
-        stored = stored.join(touched, parts, "left_semi").select(*updates.columns)
-    copy = fresh_path(spark, "merge")
-    merged(stored.unionByName(updates)).write.parquet(copy)
-    _note(spark, path, copy)
-    write_partitions(spark.read.schema(schema).parquet(copy), path, parts)
-    _note(spark, path, "")
+    with scratch_copy(updates.select(*schema.names), "updates") as updates:
+        touched = updates.select(*parts).distinct()
+        dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
+        stored = read_partitions(spark, path, schema).where(F.col(partition_col).isin(dates))
+        if also_by:
+            stored = stored.join(touched, parts, "left_semi").select(*updates.columns)
+        merged = stored.unionByName(updates).groupBy(*dict.fromkeys([*keys, *parts])).agg(*merge)
+        write_partitions(merged.select(*schema.names), path, parts)
+    return dates
 
 
 def export_json(df: DataFrame, path: str, partition_col: str) -> None:
     """JSON Lines files, one folder per value of ``partition_col``; each
     exported folder replaces its previous contents."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .json(path)

@@ -25,9 +25,9 @@ from tickline.functions.numbers import parse_decimal
 from tickline.functions.symbols import asset_code
 from tickline.functions.times import epoch_ms_to_timestamp, epoch_seconds, iso_utc_millis_text, utc_date
 from tickline.schemas import PAIR
-from tickline.session import materialize
+from tickline.session import scratch_copy
 from tickline.sources.landed import stream_table
-from tickline.sources.sinks import merge_into
+from tickline.sources.sinks import merge_into, read_partitions
 from tickline.streaming import feed as feed_ops
 from tickline.streaming.state import (
     FIRST_PAIR_STATE,
@@ -174,7 +174,7 @@ def read_late_bars(spark: SparkSession, path: str) -> DataFrame:
     """The stored bars with their derived live features."""
     from tickline.functions.numbers import intrabar_change, intrabar_range
 
-    t = spark.read.schema(LATE_BARS).parquet(path)
+    t = read_partitions(spark, path, LATE_BARS)
     return t.select(
         "symbol",
         asset_code("symbol").alias("asset"),
@@ -207,6 +207,7 @@ SCORE_STRUCT = T.StructType(
         T.StructField("BTC_close_prediction", T.DoubleType()),
         T.StructField("BTC_ETH_ratio", T.DoubleType()),
         T.StructField("BTC_buy_sell_signal", T.BooleanType()),
+        T.StructField("unscored_because", T.StringType()),
     ]
 )
 
@@ -241,26 +242,23 @@ def upsert_live(spark: SparkSession, updates: DataFrame, path: str) -> None:
 def stream_live_table(
     spark: SparkSession, tables_dir: str, path: str, checkpoint: str,
     assets: dict[str, str] = PAIR, max_files: int | None = None, every: str | None = None,
-    then: Callable[[int, int], None] | None = None,
+    then: Callable[[DataFrame], None] | None = None,
 ) -> StreamingQuery:
     """Closed pair bars upserted into the live minute table.  After each
-    micro-batch ``then`` gets the first and last ``open_time`` it touched."""
+    micro-batch ``then`` gets the ``open_time`` and ``date`` of the minutes it touched."""
     bars = feed_ops.closed_bars(_candle_stream(spark, tables_dir, max_files), list(assets.values()))
 
     def store(batch: DataFrame, _id: int) -> None:
-        if then:
-            batch = materialize(batch, "live-updates")
-        upsert_live(spark, batch, path)
-        if then:
-            first, last = batch.agg(F.min("open_time"), F.max("open_time")).first()
-            if first is not None:
-                then(first, last)
+        with scratch_copy(batch, "live-updates") as updates:
+            upsert_live(spark, updates, path)
+            if then:
+                then(updates.select("open_time", utc_date("open_time").alias("date")).distinct())
 
     return _batch_sink(feed_ops.live_updates(bars, assets), store, checkpoint, every=every)
 
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LIVE_TABLE).parquet(path)
+    return read_partitions(spark, path, LIVE_TABLE)
 
 
 # -- stateful pair stream ------------------------------------------------------------
