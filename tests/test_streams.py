@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import tempfile
+import threading
 
 import pandas as pd
 import pytest
@@ -187,3 +188,22 @@ def test_a_bar_that_is_a_month_late_touches_four_minutes(spark, monkeypatch):
     rows = sorted(live.touched_history(spark, base, touched).collect(), key=lambda r: r.time_numeric)
     assert [r.time_numeric for r in rows] == [1_772_323_200 + 60 * m for m in (4323, 4324, 5760, 5761)]
     assert all(r.BTC_lag_3 is not None for r in rows) and read == [dt.date(2026, 3, d) for d in (3, 4, 5)]
+
+
+def test_timed_capture_stops_and_resumes_while_the_feed_grows(spark, tables):
+    """A part of the feed lands before each of three sessions, one during the last."""
+    landed, base = fresh_path(spark, "growing"), fresh_path(spark, "timed")
+    feed = read_table(spark, tables, "trade_feed")
+    land = lambda k: feed.where(F.col("msg_id") % 4 == k).coalesce(1).write.mode("append").parquet(f"{landed}/trade_feed.parquet")
+    counts = []
+    for session in range(3):
+        land(session)
+        if session == 2:
+            late = threading.Timer(1.5, land, [3])
+            late.start()
+        counts.append(live.capture_for(spark, landed, base, seconds=4, every="500 milliseconds", max_files=1).count())
+    late.join()
+    ticks = live.capture_for(spark, landed, base, seconds=2, every="500 milliseconds")
+    once = live.stream_trade_capture(spark, tables)
+    assert 0 < counts[0] < counts[1] < counts[2]
+    assert ticks.exceptAll(once).isEmpty() and once.exceptAll(ticks).isEmpty()

@@ -145,16 +145,17 @@ def fit_direction_forest(
     features: Sequence[str] = ("time_numeric", "prev_price"),
     num_trees: int = 100,
     seed: int = 42,
-    partitions: int = 32,
+    part_rows: int = 250_000,
 ) -> PipelineModel:
     """Random forest (default depth, bins and impurity) predicting ``label``
     from ``features``; rows with a null feature are skipped.
 
     The forest draws its samples per partition, so the rows are always dealt
-    by ``trade_id`` into ``partitions`` parts and sorted within each: the
-    same rows give the same forest, however they were stored.  Raise the
-    number for inputs whose parts would not fit a task.
+    by ``trade_id`` into parts of about ``part_rows`` (32 parts at least) and
+    sorted within each: the same rows give the same forest, however they were
+    stored, and the work spreads further as they grow.
     """
+    partitions = max(32, -(-labelled.count() // part_rows))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(

@@ -31,7 +31,7 @@ from tickline.functions.times import (
 )
 from tickline.operators import bars as bar_ops
 from tickline.operators import series
-from tickline.operators.sequence import series_window
+from tickline.operators.sequence import DAY_MS, HOUR_MS, series_window
 from tickline.plans.oracle import clean_bars_sql, decimal_sql, ms_timestamp_sql
 from tickline.session import fresh_path
 from tickline.sources.landed import read_table
@@ -462,3 +462,53 @@ SELECT symbol, {ms_timestamp_sql(f"min(minute) * {MINUTE_MS}")} AS start_time,
   {ms_timestamp_sql(f"max(minute) * {MINUTE_MS}")} AS end_time, count(*) AS minutes
 FROM missing GROUP BY symbol, run
 """
+
+
+# -- longer bars -------------------------------------------------------------------
+
+_TOTALS = ["volume", "quote_asset_volume", "number_of_trades", "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume"]
+
+
+def longer_candles(candles: DataFrame, interval: str, width_ms: int) -> DataFrame:
+    """Candles of ``width_ms``, named ``interval``, from shorter ones with
+    ``symbol``, ``start`` (epoch ms), prices, totals and ``minutes``.  Hourly
+    candles rolled up to days are the daily ones."""
+    start = F.col("start") - F.pmod("start", F.lit(width_ms))
+    return candles.groupBy("symbol", start.alias("start")).agg(
+        F.min(F.struct("start", "open"))["open"].alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max(F.struct("start", "close"))["close"].alias("close"), *[F.sum(c).alias(c) for c in _TOTALS], F.sum("minutes").alias("minutes"),
+    ).withColumn("interval", F.lit(interval)).withColumn("close_time", F.col("start") + width_ms - 1)
+
+
+def roll_up(bars: DataFrame) -> DataFrame:
+    """Hourly and daily candles of landed one-minute bars.  Minutes without
+    four prices above 0 are left out, other missing values count as 0."""
+    latest = bar_ops.latest_landing(bars, [*bar_ops.PRICE_COLUMNS, "number_of_trades"])
+    typed = latest.select("symbol", F.col("open_time").alias("start"), *[parse_decimal(c).alias(c) for c in bar_ops.PRICE_COLUMNS], "number_of_trades")
+    priced = typed.where(" and ".join(f"{c} > 0" for c in ("open", "high", "low", "close")))
+    minutes = priced.withColumns({c: F.coalesce(c, F.lit(0)) for c in _TOTALS}).withColumn("minutes", F.lit(1).cast("long"))
+    hours = longer_candles(minutes, "1h", HOUR_MS)
+    return hours.unionByName(longer_candles(hours, "1d", DAY_MS)).select(
+        "symbol", "interval", epoch_ms_to_timestamp("start").alias("timestamp"), "open", "high", "low", "close", "volume", "close_time",
+        "quote_asset_volume", "number_of_trades", "taker_buy_base_asset_volume", "taker_buy_quote_asset_volume", "minutes",
+    )
+
+
+def candle_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly and daily candles of every symbol, for jobs on longer bars."""
+    return roll_up(_bars(spark, tables_dir))
+
+
+_PERIOD_SQL = " UNION ALL ".join(
+    f"""
+SELECT symbol, '{name}' AS interval, {ms_timestamp_sql(f"open_time // {width} * {width}")} AS timestamp,
+  first(open ORDER BY open_time) AS open, max(high) AS high, min(low) AS low, last(close ORDER BY open_time) AS close,
+  sum(coalesce(volume, 0)) AS volume, open_time // {width} * {width} + {width - 1} AS close_time,
+  sum(coalesce(quote_asset_volume, 0)) AS quote_asset_volume, CAST(sum(coalesce(number_of_trades, 0)) AS BIGINT) AS number_of_trades,
+  sum(coalesce(taker_buy_base_asset_volume, 0)) AS taker_buy_base_asset_volume,
+  sum(coalesce(taker_buy_quote_asset_volume, 0)) AS taker_buy_quote_asset_volume, count(*) AS minutes
+FROM c WHERE open > 0 AND high > 0 AND low > 0 AND close > 0 GROUP BY symbol, open_time // {width}
+"""
+    for name, width in (("1h", HOUR_MS), ("1d", DAY_MS))
+)
+CANDLE_ROLLUP_SQL = f"WITH c AS ({clean_bars_sql(bar_ops.PRICE_COLUMNS, raw=['number_of_trades'])}) {_PERIOD_SQL}"

@@ -144,6 +144,24 @@ def stream_trade_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_trade_ticks(spark, out)
 
 
+def capture_for(
+    spark: SparkSession, tables_dir: str, base: str, seconds: float, every: str = "1 second", max_files: int | None = None
+) -> DataFrame:
+    """Captures the trade feed for a set time into the files under ``base``
+    and returns all ticks captured there.  The next call takes up the feed
+    where this one stopped; no tick is lost or repeated."""
+    query = jobs.stream_trade_ticks(spark, tables_dir, f"{base}/ticks", f"{base}/checkpoint", max_files=max_files, every=every)
+    jobs.run_for(query, seconds)
+    return jobs.read_trade_ticks(spark, f"{base}/ticks")
+
+
+def timed_trade_capture(spark: SparkSession, tables_dir: str, seconds: float = 3) -> DataFrame:
+    """Trade ticks captured in two sessions of a set time each."""
+    base = fresh_path(spark, "timed-capture")
+    capture_for(spark, tables_dir, base, seconds)
+    return capture_for(spark, tables_dir, base, seconds)
+
+
 STREAM_TRADE_CAPTURE_SQL = f"""
 SELECT msg_id, payload->>'$.s' AS symbol, CAST(payload->>'$.t' AS BIGINT) AS trade_id,
   {ms_timestamp_sql("CAST(payload->>'$.T' AS BIGINT)")} AS time, {decimal_sql("payload->>'$.p'")} AS price

@@ -9,6 +9,9 @@ the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +24,12 @@ from tickline.operators.evaluation import (
     confusion_counts,
     regression_metrics,
 )
-from tickline.operators.sequence import DAY_MS, HOUR_MS, chronological_split, with_row_index
+from tickline.operators.lookup import latest_as_of
+from tickline.operators.sequence import DAY_MS, HOUR_MS, chronological_split, series_window, with_row_index
 from tickline.operators.signals import buy_signal, exit_signal, with_positions
-from tickline.plans.features import _LAGGED_SQL, training_from
+from tickline.plans.features import _LAGGED_SQL, complete_pair_minutes, training_from
 from tickline.plans.trades import labelled_trades
-from tickline.schemas import FEATURES, LABEL
+from tickline.schemas import FEATURES, LABEL, PAIR
 from tickline.session import fresh_path, materialize
 from tickline.sources.landed import read_table
 
@@ -268,6 +272,40 @@ def request_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(scored.schema).parquet(results)
 
 
+AUDITED = ["ETH_close", "BTC_lag_1", "BTC_lag_3", "ETH_lag_1", "ETH_lag_3"]
+HISTORY_VALUES = ["time_numeric", "BTC_close", "ETH_close", "BTC_lag_1", "BTC_lag_3", "ETH_lag_1", "ETH_lag_3"]
+
+
+def audit_requests(requests: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Per request and arrival the closes and lags of the latest minute that
+    had ended by then, and ``max_deviation``: by how much, at most, a price in
+    the request is off them.  It is null for requests that get an error and
+    where the history lacks a price.
+
+    ``minutes`` are the complete pair minutes (``time_numeric``, closes).
+    """
+
+    def lags(frame: DataFrame, window) -> DataFrame:
+        return frame.withColumns({f"{a}_lag_{n}": F.lag(f"{a}_close", n).over(window) for a in PAIR for n in (1, 3)})
+
+    history = series_window(
+        minutes, keys=[], order=["time_numeric"], time_col="time_numeric", width=DAY_MS // 1000, compute=lags, back=3
+    ).withColumn("at", (F.col("time_numeric") + 60) * 1_000_000)
+    sent = parse_requests(requests.dropDuplicates(["request_id", "received_at"])).select(
+        "request_id", "received_at", "client", "error", F.struct(*AUDITED).alias("sent"), F.unix_micros("received_at").alias("at")
+    )
+    found = latest_as_of(sent, history, time_col="at", values=HISTORY_VALUES, width=HOUR_MS * 1000)
+    usable = reduce(and_, [F.coalesce(F.col(c) > 0, F.lit(False)) for c in AUDITED], F.col("error").isNull())
+    off = F.greatest(*[F.abs(F.col("sent")[c] - F.col(c)) / F.col(c) for c in AUDITED])
+    return found.select("request_id", "received_at", "client", *HISTORY_VALUES, F.when(usable, F.round(off, 6)).alias("max_deviation"))
+
+
+def request_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the prices in each scoring request are from the candle history
+    at its arrival, to find clients that send stale or shifted features."""
+    return audit_requests(read_table(spark, tables_dir, "predict_requests"), complete_pair_minutes(spark, tables_dir))
+
+
 # -- direction forest ----------------------------------------------------------------
 
 def direction_forest(spark: SparkSession, tables_dir: str) -> DataFrame:

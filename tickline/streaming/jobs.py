@@ -13,6 +13,7 @@ a scheduled incremental run.  With ``every``, an interval such as
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,15 @@ def _start(writer: DataStreamWriter, every: str | None, path: str | None = None)
     return query
 
 
+def run_for(query: StreamingQuery, seconds: float) -> None:
+    """Lets a continuous query run for a set time and stops it between two
+    micro-batches, so that the next run starts where this one ended."""
+    if not query.awaitTermination(seconds):
+        while query.isActive and query.status["isTriggerActive"]:
+            time.sleep(0.05)
+        query.stop()
+
+
 def _file_sink(df: DataFrame, fmt: str, path: str, checkpoint: str, partition_by=(), every: str | None = None) -> StreamingQuery:
     writer = df.writeStream.format(fmt).option("checkpointLocation", checkpoint).outputMode("append")
     if partition_by:
