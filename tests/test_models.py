@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from tickline.plans import features, models, trades
 from tickline.schemas import FEATURES, LABEL
 from tickline.session import fresh_path
+from tickline.operators import bars as bar_ops
 from tickline.operators import models as model_ops
+from tickline.operators import series
+from tickline.operators.least_squares import group_factors, group_weights
+from tickline.sources.landed import read_table
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -235,3 +239,42 @@ def test_walk_forward_without_history(spark, training):
     rows = spark.createDataFrame(training.assign(label=1.0)[["time_numeric", "label", LABEL, *FEATURES]].head(2))
     assert models.walk_forward(rows.where("false")).count() == 0
     assert [(r.block, r.train_rows, r.test_rows) for r in models.walk_forward(rows).sort("block").collect()] == [(3, None, 1), (5, 1, 1)]
+
+
+def test_symbol_forecasts_equal_numpy_fits(spark, tables):
+    """Each symbol in BTC's place, BTC in ETH's, by the pair jobs' own steps."""
+    bars = read_table(spark, tables, "kline_bars")
+    got = models.symbol_forecasts(spark, tables).toPandas().set_index("symbol")
+    symbols = {r.symbol for r in bars.select("symbol").distinct().collect()} - {"BTCUSDT"}
+    assert set(got.index) <= symbols and "ETHUSDT" in got.index
+    for symbol in sorted(symbols)[:3] + ["ETHUSDT"]:
+        pair = {"BTC": symbol, "ETH": "BTCUSDT"}
+        rows = series.training_rows(bar_ops.historical_features(bars, pair)).toPandas().sort_values("time_numeric")
+        rows = rows.assign(label=rows[LABEL].shift(-1)).iloc[:-1]
+        cut = int(0.8 * len(rows))
+        train, test = rows[:cut], rows[cut:]
+        if not len(train) or not len(test):
+            assert symbol not in got.index
+            continue
+        # Prices of symbols lie orders of magnitude apart, so the columns are scaled.
+        middle, spread = train[FEATURES].mean(), train[FEATURES].std().replace(0, 1)
+        scaled = lambda part: _design((part[FEATURES] - middle) / spread)
+        coef, *_ = np.linalg.lstsq(scaled(train), train["label"].to_numpy(), rcond=None)
+        forecast = scaled(test) @ coef
+        moved = test["label"] - test[LABEL]
+        expected = [cut, len(test), (forecast - test["label"]).abs().mean(), moved.abs().mean(), moved[forecast > test[LABEL]].sum()]
+        assert np.allclose(got.loc[symbol].astype(float), expected, rtol=1e-5, atol=0), symbol
+
+
+def test_factors_of_parts_add_up(spark):
+    """Groups over many tasks, one with fewer rows than features, one null,
+    and a feature that repeats another."""
+    dice = np.random.default_rng(1)
+    rows = [(g, float(a), float(b), float(2 * a), float(3 * a - b + 7)) for g, n in (("x", 400), ("y", 2), (None, 30)) for a, b in dice.normal(size=(n, 2))]
+    table = spark.createDataFrame(rows + [("x", None, 1.0, 1.0, 1.0)], "g string, a double, b double, c double, label double").repartition(7)
+    factors = group_factors(table, "g", ["a", "b", "c"], "label")
+    found = {r.g: r for r in group_weights(factors, ["a", "b", "c"]).collect()}
+    assert {g: r.rows for g, r in found.items()} == {"x": 400, "y": 2, None: 30}
+    for g, a, b, c, label in rows:
+        w = found[g].weights
+        assert w[0] + w[1] * a + w[2] * b + w[3] * c == pytest.approx(label, abs=1e-9)

@@ -158,8 +158,11 @@ def historical_features(
     return pair_features(pair_rows(bars, assets), assets, bucket_ms)
 
 
-def pair_features(rows: DataFrame, assets: Mapping[str, str] = PAIR, bucket_ms: int = DAY_MS) -> DataFrame:
-    """``historical_features`` of minutes that are already aligned."""
+def pair_features(
+    rows: DataFrame, assets: Mapping[str, str] = PAIR, bucket_ms: int = DAY_MS, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``historical_features`` of minutes that are already aligned; each value
+    of ``keys`` has a series of its own."""
     names = list(assets)
 
     def compute(frame: DataFrame, w: WindowSpec) -> DataFrame:
@@ -169,13 +172,14 @@ def pair_features(rows: DataFrame, assets: Mapping[str, str] = PAIR, bucket_ms:
         return frame
 
     feats = series_window(
-        rows, keys=[], order=["open_time"], time_col="open_time", width=bucket_ms,
+        rows, keys=keys, order=["open_time"], time_col="open_time", width=bucket_ms,
         compute=compute, back=2,
     )
     feats = feats.withColumn(
         f"{names[0]}_{names[1]}_ratio", pair_ratio(f"{names[0]}_close", f"{names[1]}_close")
     )
     columns = [
+        *keys,
         "timestamp",
         *[f"{a}_{m}" for a in names for m in ("close", "volume")],
         *[f"{a}_price_change" for a in names],

@@ -70,6 +70,7 @@ def pair_lags(
     assets: Sequence[str] = ("BTC", "ETH"),
     lags: Sequence[int] = (1, 3),
     bucket_ms: int = DAY_MS,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``<ASSET>_lag_<n>`` (close n rows earlier in time_numeric order)."""
 
@@ -80,7 +81,7 @@ def pair_lags(
 
     return series_window(
         features.withColumn("_ms", F.col("time_numeric") * 1000),
-        keys=[], order=["time_numeric"], time_col="_ms", width=bucket_ms,
+        keys=keys, order=["time_numeric"], time_col="_ms", width=bucket_ms,
         compute=compute, back=max(lags),
     ).drop("_ms")
 
@@ -166,13 +167,13 @@ def horizon_training(
     )
 
 
-def later_close(rows: DataFrame, horizon: int = 1, bucket_ms: int = DAY_MS) -> DataFrame:
+def later_close(rows: DataFrame, horizon: int = 1, bucket_ms: int = DAY_MS, keys: Sequence[str] = ()) -> DataFrame:
     """``rows`` with label = BTC_close ``horizon`` rows later; rows lacking
     one are dropped."""
     if horizon == 0:
         return rows.withColumn("label", F.col("BTC_close"))
     return series_window(
-        rows, keys=[], order=["time_numeric"], time_col=F.col("time_numeric") * 1000, width=bucket_ms,
+        rows, keys=keys, order=["time_numeric"], time_col=F.col("time_numeric") * 1000, width=bucket_ms,
         compute=lambda f, w: f.withColumn("label", F.lead("BTC_close", horizon).over(w)),
         forward=horizon,
     ).where(F.col("label").isNotNull())

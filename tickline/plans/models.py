@@ -12,11 +12,14 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickline.functions.messages import is_json
+from tickline.functions.times import epoch_seconds
+from tickline.operators import bars as bar_ops
 from tickline.operators import models as model_ops
 from tickline.operators import series
 from tickline.operators.evaluation import (
@@ -24,6 +27,7 @@ from tickline.operators.evaluation import (
     confusion_counts,
     regression_metrics,
 )
+from tickline.operators.least_squares import group_factors, group_weights, reduced, solved, weighted
 from tickline.operators.lookup import latest_as_of
 from tickline.operators.sequence import DAY_MS, HOUR_MS, chronological_split, series_window, with_row_index
 from tickline.operators.signals import buy_signal, exit_signal, with_positions
@@ -159,7 +163,7 @@ def walk_forward(rows: DataFrame, blocks: int = 5) -> DataFrame:
 
     ``rows`` (features, BTC_close and ``label``) are cut by time into
     ``blocks`` equal parts.  Each part after the first is forecast by a model
-    fitted on all rows before it, and measured against predicting no change.
+    fitted on all rows before it (one pass over the rows fits all of them), and measured against predicting no change.
     Rows with a null feature are counted but neither fitted nor forecast.
     """
     placed = with_row_index(
@@ -175,10 +179,15 @@ def walk_forward(rows: DataFrame, blocks: int = 5) -> DataFrame:
         ).withColumn("train_rows", F.sum("test_rows").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1))),
         "spans",
     ).where("block > 1")
-    scored = dealt.where("false").withColumn("prediction", F.lit(None).cast("double"))
-    for (k,) in spans.where("train_rows > 0").select("block").collect():
-        model = model_ops.fit_close_model(dealt.where(F.col("block") < k), label="label")
-        scored = scored.unionByName(model_ops.predict(model, dealt.where(F.col("block") == k)))
+    # One small triangle per block; those of earlier blocks add up to a training set.
+    width, past, fitted = len(FEATURES) + 2, [], []
+    for row in group_factors(dealt, "block", FEATURES, "label").orderBy("block").collect():
+        past = [reduced(np.vstack([*past, np.reshape(row["factor"], (width, width))]))]
+        fitted.append((row["block"], solved(past[0]).tolist()))
+    found = spans.where("train_rows > 0").select("block", "train_rows").collect()
+    usable = {r["block"]: max((f for f in fitted if f[0] < r["block"]), default=None) for r in found}
+    models = dealt.sparkSession.createDataFrame([(k, f[1]) for k, f in usable.items() if f], "of int, weights array<double>")
+    scored = dealt.join(models, F.col("block") == F.col("of")).withColumn("prediction", weighted("weights", FEATURES))
     error = F.col("prediction") - F.col("label")
     gain = F.when(F.col("prediction") > F.col("BTC_close"), F.col("label") - F.col("BTC_close"))
     errors = scored.groupBy("block").agg(
@@ -195,6 +204,41 @@ def walk_forward_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walk_forward(series.later_close(training_from(spark, tables_dir)))
 
 
+def fit_symbols(bars: DataFrame, models_path: str, companion: str = "BTCUSDT", fraction: float = 0.8) -> DataFrame:
+    """A next-minute close model for every symbol but ``companion``, which
+    takes the second place of the pair, and its errors on later rows against
+    predicting no change.
+
+    All symbols are fitted in one pass; the weights are written to
+    ``models_path``.  Symbols without both training and test rows are left out.
+    """
+    clean = bar_ops.clean_bars(bars, ["close", "volume"])
+    own = clean.where((F.col("symbol") != companion) & F.col("open_time").isNotNull()).withColumnsRenamed({"close": "BTC_close", "volume": "BTC_volume"})
+    other = clean.where(F.col("symbol") == companion).select("open_time", F.col("close").alias("ETH_close"), F.col("volume").alias("ETH_volume"))
+    pairs = own.join(other, "open_time").withColumn("time_numeric", epoch_seconds("open_time"))
+    rows = series.pair_lags(bar_ops.pair_features(pairs, keys=["symbol"]), keys=["symbol"]).na.drop(subset=series.PAIR_LAG_COLUMNS)
+    split = materialize(chronological_split(
+        series.later_close(rows, keys=["symbol"]), keys=["symbol"], order=["time_numeric"], time_col=F.col("time_numeric") * 1000,
+        width=DAY_MS, fraction=fraction,
+    ), "symbol-rows")
+    fitted = group_weights(group_factors(split.where("split = 'train'"), "symbol", FEATURES, "label"), FEATURES)
+    named = fitted.select("symbol", F.col("rows").alias("train_rows"), F.lit(companion).alias("companion"), F.lit(["intercept", *FEATURES]).alias("features"), "weights")
+    named.write.parquet(models_path)
+    models = bars.sparkSession.read.schema(named.schema).parquet(models_path)
+    tested = split.where("split = 'test'").join(models, "symbol").withColumn("prediction", weighted("weights", FEATURES))
+    gain = F.when(F.col("prediction") > F.col("BTC_close"), F.col("label") - F.col("BTC_close"))
+    return tested.groupBy("symbol").agg(
+        F.first("train_rows").alias("train_rows"), F.count(F.lit(1)).alias("test_rows"),
+        F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"), F.avg(F.abs(F.col("BTC_close") - F.col("label"))).alias("naive_mae"),
+        F.coalesce(F.sum(gain), F.lit(0.0)).alias("total_profit"),
+    )
+
+
+def symbol_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a next-minute model of a symbol beats predicting no change."""
+    return fit_symbols(read_table(spark, tables_dir, "kline_bars"), fresh_path(spark, "symbol-models"))
+
+
 # -- request scoring -------------------------------------------------------------
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
