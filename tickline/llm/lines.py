@@ -7,7 +7,7 @@ document with the largest id that holds it, and go everywhere else.
 
 Keys travel as 128-bit digests with a document id, never as text.  Counting
 aggregates before the shuffle, so a line in a third of all documents costs
-one row per task, and the join back to the lines splits a frequent key.
+one row per task, and the join back looks frequent keys up in place.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickline.llm.hot_keys import join_facts
 from tickline.llm.text import WHITE_SPACE, ascii_lower
 from tickline.session import materialize
 
@@ -44,18 +45,17 @@ def dedup_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -> Data
         ),
         "line-keys",
     )
-    frequent = (
+    frequent = materialize(
         keyed.select("id", F.explode(F.array_distinct("keys")).alias("key"))
         .where("key is not null")
         .groupBy("key")
         .agg(F.count(F.lit(1)).alias("holders"), F.max("id").alias("keeper"))
-        .where(F.col("holders") >= min_docs)
-        .select("key", "keeper")
+        .where(F.col("holders") >= min_docs),
+        "shared-lines",
     )
+    lines_of = keyed.select("id", "digest", F.posexplode("keys").alias("line", "key")).where("key is not null")
     dropped = (
-        keyed.select("id", "digest", F.posexplode("keys").alias("line", "key"))
-        .where("key is not null")
-        .join(frequent, "key")
+        join_facts(lines_of, frequent, "key", "holders")
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "digest")
         .agg(F.collect_set("line").alias("dropped_lines"))

@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickline.llm.components import connected_components
+from tickline.llm.hot_keys import join_facts
 from tickline.llm.text import utf8
 from tickline.session import materialize
 
@@ -154,9 +155,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     takes no part and has a null component.
     """
     signed = materialize(_signatures(docs, words, percent / 100), "signatures")
-    smallest = signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id")).withColumnRenamed("same", "of")
+    smallest = materialize(
+        signed.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")), "copies"
+    )
+    known = join_facts(signed.where("same is not null"), smallest, "same", "copies").unionByName(signed.where("same is null"), allowMissingColumns=True)
     assigned = materialize(
-        signed.join(smallest, F.col("same") == F.col("of"), "left").select(
+        known.select(
             "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id"),
             *[F.when(F.col("doc_id") == F.col("first_id"), F.col(c)).alias(c) for c in ("keys", "sketch")],
         ),
