@@ -13,6 +13,7 @@ from tickline.plans.features import training_from
 from tickline.operators import models as model_ops
 from tickline.schemas import FEATURES
 from tickline.session import fresh_path
+from tickline.sources.landed import read_table
 from tickline.sources.sinks import read_partitions
 
 
@@ -87,3 +88,12 @@ def test_every_arrival_is_answered_once_over_a_restart(spark, tables, weights):
         client, found, reason = got[r.request_id, r.received_at]
         assert (client, reason) == (r.client, error)
         assert found is None if price is None else found == pytest.approx(price, rel=1e-7)
+
+
+def test_requests_are_parsed_a_few_times_only(spark, tables):
+    """No filter on the features is pushed below the parser and copies it."""
+    model = models.fit_on_train(training_from(spark, tables))
+    requests = read_table(spark, tables, "predict_requests")
+    parses = lambda scored: scored._jdf.queryExecution().optimizedPlan().toString().lower().count("parsejson")
+    skipping = parses(model_ops.predict(model, models.parse_requests(requests)))
+    assert parses(models.answer_requests(model, requests)) == 3 < skipping
