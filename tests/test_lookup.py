@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tickline.operators.lookup import latest_as_of
+from tickline.operators.lookup import first_after, latest_as_of
 from tickline.plans import features, models
 from tickline.sources.landed import read_table
 
@@ -50,3 +50,18 @@ def test_request_audit(spark, data_root, part):
         else:
             sent = json.loads(body)["features"]
             assert r.max_deviation == pytest.approx(max(abs(sent[c] - h) / h for c, h in zip(models.AUDITED, history)), abs=2e-6)
+
+
+def test_next_row_after_any_time(spark):
+    """Ties in time, equal times that don't count, and events after all rows."""
+    dice = random.Random(6)
+    points = [(dice.choice(["hot", "a"]), dice.choice([-40, 50, 900]) + dice.randint(0, 9), i, float(i)) for i in range(80)]
+    events = [(dice.choice(["hot", "a", "b"]), dice.randint(-100, 1000)) for _ in range(200)]
+    found = first_after(
+        spark.createDataFrame(events, "symbol string, at long"), spark.createDataFrame(points, "symbol string, at long, id long, value double"),
+        time_col="at", order="id", values=["value"], width=100, keys=["symbol"],
+    ).collect()
+    assert len(found) == len(events)
+    for r in found:
+        later = [(at, i, value) for symbol, at, i, value in points if symbol == r.symbol and at > r.at]
+        assert r.value == (min(later)[2] if later else None)

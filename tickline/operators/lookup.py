@@ -1,4 +1,5 @@
-"""As-of lookup: the latest row of a series at times that are not its rows."""
+"""As-of lookups: the latest row of a series, or the next one, at times that
+are not its rows."""
 
 from __future__ import annotations
 
@@ -45,3 +46,20 @@ def latest_as_of(
     match = reduce(and_, [F.col(k).eqNullSafe(F.col(f"{k}_of")) for k in [*place, "_bucket"]])
     found = F.coalesce("_found", "_before")
     return within.where("_event is not null").join(ends, match, "left").select("_event.*", *[found[v].alias(v) for v in values])
+
+
+def first_after(
+    events: DataFrame, series: DataFrame, *, time_col: str, order: str, values: Sequence[str], width: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """``events`` with the ``values`` of the first ``series`` row of the same
+    ``keys`` that is later than the event; null without one.
+
+    Of rows at one time, the one with the smallest ``order``, an integer,
+    counts.  This is ``latest_as_of`` with time running backwards.
+    """
+    found = latest_as_of(
+        events.select(*keys, (-F.col(time_col) - 1).alias("_back"), F.struct(*events.columns).alias("_asked")),
+        series.select(*keys, (-F.col(time_col)).alias("_back"), (-F.col(order)).alias("_first"), F.struct(*values).alias("_next")),
+        time_col="_back", values=["_first", "_next"], width=width, keys=keys,
+    )
+    return found.select("_asked.*", *[F.col("_next")[v].alias(v) for v in values])
