@@ -7,16 +7,21 @@ the corpus scores low.
 
 Frequent words have a token each and all others share buckets by hash.  The
 network predicts a bucket; a word in it has the share of the bucket's
-probability that it has of the bucket's occurrences in all documents.
+probability that it has of the bucket's occurrences in all documents.  Beside
+other words, words are told apart much further: there each bucket has many
+parts, its contexts.
 Tokens are numbered by group and member, and the network predicts first the
-group, then the member, so an update costs two small softmaxes.  Training
-covers every document once: in each round every partition trains a copy of
-the network on its part of the documents, and the copies are averaged by the
-tokens they have seen.
+group, then the member, so an update costs two small softmaxes.
+
+Training covers every document once.  In each round the documents are dealt
+into parts by a hash of their content, each part trains a copy of the network,
+and the copies are averaged: a context by how often each copy has seen it, all
+else by the tokens seen.  So scores do not depend on how the documents are stored.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
@@ -32,7 +37,8 @@ from tickline.session import materialize
 GROUPS, MEMBERS = 32, 32
 TOKENS = GROUPS * MEMBERS
 BUCKETS = 128
-BORDER = TOKENS  # stands beside a text's first and last token
+CONTEXTS = 64 * BUCKETS  # a multiple, so that a context lies in one bucket
+BORDER = CONTEXTS  # stands beside a text's first and last token
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
@@ -43,15 +49,20 @@ Parameters = dict[str, np.ndarray]
 
 
 class Vocabulary(dict):
-    """Lower-cased words as bytes to token numbers."""
+    """Lower-cased words as bytes to contexts.  A frequent word's is its token."""
 
     def __missing__(self, word: bytes) -> int:
-        return TOKENS - BUCKETS + zlib.crc32(word) % BUCKETS
+        return TOKENS - BUCKETS + zlib.crc32(word) % (CONTEXTS - TOKENS + BUCKETS)
 
     def encode(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+def tokens_of(contexts: np.ndarray) -> np.ndarray:
+    """The tokens, frequent words or buckets, that ``contexts`` belong to."""
+    return np.where(contexts < TOKENS, contexts, TOKENS - BUCKETS + contexts % BUCKETS)
+
+
 def split(text: bytes) -> list[bytes]:
     """The words of a text, A-Z lower-cased."""
     return text.lower().split()
@@ -79,7 +90,7 @@ def build_vocabulary(words: DataFrame) -> tuple[Vocabulary, np.ndarray]:
         counts[TOKENS - BUCKETS + bucket] = n
     vocabulary = Vocabulary()
     for word, n in top:
-        counts[vocabulary[word]] -= n
+        counts[tokens_of(vocabulary[word])] -= n
     for i, (word, n) in enumerate(top):
         vocabulary[word], counts[i] = i, n
     return vocabulary, counts
@@ -91,7 +102,7 @@ def initial(counts: np.ndarray, seed: int = 5) -> Parameters:
     table = counts.reshape(GROUPS, MEMBERS)
     normal = lambda *shape: dice.normal(scale=0.1, size=shape).astype(np.float32)
     return {
-        "context": normal(len(OFFSETS), TOKENS + 1, HIDDEN),
+        "context": normal(len(OFFSETS), CONTEXTS + 1, HIDDEN),
         "group": normal(HIDDEN, GROUPS),
         "group_bias": np.log(table.sum(axis=1) / table.sum()).astype(np.float32),
         "given": normal(GROUPS, HIDDEN),
@@ -134,7 +145,9 @@ def learn(net: Parameters, around: np.ndarray, tokens: np.ndarray) -> None:
     net["given"] += step * _sum_by(group, up_second, GROUPS)
     # Rare contexts see few rows of a batch: their steps are not averaged over it.
     for table, seen in zip(net["context"], around):
-        table += np.float32(RATE / 64) * np.clip(_sum_by(seen, up_first, TOKENS + 1), -8, 8)
+        order = np.argsort(seen, kind="stable")
+        found, starts = np.unique(seen[order], return_index=True)
+        table[found] += np.float32(RATE / 64) * np.clip(np.add.reduceat(up_first[order], starts), -8, 8)
 
 
 def _sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -144,11 +157,12 @@ def _sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
 
 
 def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of ``texts`` and, per offset, the tokens beside them."""
+    """Per offset the contexts beside all words of ``texts``, given as
+    contexts, and the words' tokens."""
     border = np.full(2, BORDER)
     line = np.concatenate([border, *(part for text in texts for part in (text, border))])
     places = np.flatnonzero(line != BORDER)
-    return np.stack([line[places + o] for o in OFFSETS]), line[places]
+    return np.stack([line[places + o] for o in OFFSETS]), tokens_of(line[places])
 
 
 def _blocks(texts: Iterator[Sequence], tokens: int = 16 * BATCH) -> Iterator[list[Sequence]]:
@@ -164,29 +178,51 @@ def _blocks(texts: Iterator[Sequence], tokens: int = 16 * BATCH) -> Iterator[lis
         yield block
 
 
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Texts as ``contexts``, unsigned 16-bit numbers, under their ``key``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts = [vocabulary.encode(split(text)).astype(np.uint16).tobytes() for text in utf8(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(contexts, pa.binary())], ["key", "contexts"])
+
+    return docs.select("key", "text").mapInArrow(run, "key long, contexts binary")
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> Parameters:
     """The network after ROUNDS rounds over different parts of ``docs``."""
     net = initial(1 + counts)
-    names = list(net)
+    names = [name for name in net if name != "context"]
+    # Both the number of parts and their size grow with the documents.
+    parts = math.ceil((counts.sum() / 1e6) ** (2 / 3)) or 1
+    keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("key"))
     for number in range(ROUNDS):
         start = net
 
         def run(batches):
-            own, seen = {k: v.copy() for k, v in start.items()}, 0
-            for block in _blocks(vocabulary.encode(split(text)) for batch in batches for text in utf8(batch["text"])):
+            own, tokens_seen = {k: v.copy() for k, v in start.items()}, 0
+            times = np.zeros((len(OFFSETS), CONTEXTS + 1))
+            texts = (np.frombuffer(text, np.uint16).astype(np.int64) for batch in batches for text in utf8(batch["contexts"]))
+            for block in _blocks(texts):
                 around, tokens = windows(block)
                 order = np.random.default_rng(len(tokens)).permutation(len(tokens))
                 for at in range(0, len(order), BATCH):
                     part = order[at : at + BATCH]
                     learn(own, around[:, part], tokens[part])
-                seen += len(tokens)
-            return np.concatenate([[seen], *(seen * own[k].ravel().astype(np.float64) for k in names)])
+                tokens_seen += len(tokens)
+                times += [np.bincount(seen, minlength=CONTEXTS + 1) for seen in around]
+            shared = [tokens_seen * own[k].ravel().astype(np.float64) for k in names]
+            return np.concatenate([[tokens_seen], *shared, times.ravel(), (own["context"] * times[..., None]).ravel()])
 
-        part = F.pmod(F.xxhash64("doc_id", "text"), F.lit(ROUNDS)) == number
-        total = partition_sum(docs.where(part).select("text"), run)
+        part = encode(keyed.where(F.pmod("key", F.lit(ROUNDS)) == number), vocabulary)
+        total = partition_sum(part.repartition(parts, "key").sortWithinPartitions("key"), run)
         if total is not None and total[0]:
-            ends = np.cumsum([net[k].size for k in names])[:-1]
-            net = {k: v.reshape(net[k].shape).astype(np.float32) for k, v in zip(names, np.split(total[1:] / total[0], ends))}
+            ends = np.cumsum([1, *[net[k].size for k in names], len(OFFSETS) * (CONTEXTS + 1)])
+            _, *sums, times, contexts = np.split(total, ends)
+            times = times.reshape(len(OFFSETS), CONTEXTS + 1, 1)
+            means = {k: (v / total[0]).reshape(net[k].shape).astype(np.float32) for k, v in zip(names, sums)}
+            seen = contexts.reshape(net["context"].shape) / np.maximum(times, 1)
+            net = {"context": np.where(times > 0, seen, net["context"]).astype(np.float32), **means}
     return net
 
 
@@ -194,7 +230,8 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``n_tokens``, ``log_likelihood``, the sum of
     its tokens' log-probabilities, and ``per_token``, their mean.
 
-    Null or empty text has no tokens, a sum of 0 and a null mean.  Repeated
+    Equal rows stored in any way get equal scores, but for rounding.  Null or
+    empty text has no tokens, a sum of 0 and a null mean.  Repeated
     rows count, and are scored, each.
     """
     docs = docs.select("doc_id", "text")
@@ -233,7 +270,7 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     parts = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(run, "doc_id long, text_hash long, word binary, n long, network double")
     # The logarithm of 1 is 0: words that occur once add nothing.
     known = words.where("n > 1").select("word", F.ln("n").alias("log_count"))
-    parts = parts.join(known.hint("shuffle_hash"), "word", "left").where("network is not null or log_count is not null")
+    parts = parts.join(known, "word", "left").where("network is not null or log_count is not null")
     sums = parts.groupBy("doc_id", "text_hash").agg(
         F.count("network").alias("rows"),
         F.max(F.when(F.col("network").isNotNull(), F.col("n"))).alias("n_tokens"),
