@@ -43,7 +43,7 @@ HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 4096
-RATE = 0.5
+RATE = 1.0
 
 Parameters = dict[str, np.ndarray]
 
@@ -101,8 +101,11 @@ def initial(counts: np.ndarray, seed: int = 5) -> Parameters:
     dice = np.random.default_rng(seed)
     table = counts.reshape(GROUPS, MEMBERS)
     normal = lambda *shape: dice.normal(scale=0.1, size=shape).astype(np.float32)
+    # Buckets' contexts start alike: what differs between them is learnt.
+    context = normal(len(OFFSETS), CONTEXTS + 1, HIDDEN)
+    context[:, TOKENS - BUCKETS : BORDER] = 0
     return {
-        "context": normal(len(OFFSETS), CONTEXTS + 1, HIDDEN),
+        "context": context,
         "group": normal(HIDDEN, GROUPS),
         "group_bias": np.log(table.sum(axis=1) / table.sum()).astype(np.float32),
         "given": normal(GROUPS, HIDDEN),
