@@ -8,7 +8,7 @@ the corpus scores low.
 Frequent words have a token each and all others share buckets by hash.  The
 network predicts a bucket; a word in it has the share of the bucket's
 probability that it has of the bucket's occurrences in all documents.  Beside
-other words, words are told apart much further: there each bucket has many
+other words, words are told apart much further: there each bucket has several
 parts, its contexts.
 Tokens are numbered by group and member, and the network predicts first the
 group, then the member, so an update costs two small softmaxes.
@@ -37,7 +37,7 @@ from tickline.session import materialize
 GROUPS, MEMBERS = 32, 32
 TOKENS = GROUPS * MEMBERS
 BUCKETS = 128
-CONTEXTS = 64 * BUCKETS  # a multiple, so that a context lies in one bucket
+CONTEXTS = 16 * BUCKETS  # a multiple, so that a context lies in one bucket
 BORDER = CONTEXTS  # stands beside a text's first and last token
 HIDDEN = 16
 OFFSETS = (-2, -1, 1, 2)
@@ -148,9 +148,7 @@ def learn(net: Parameters, around: np.ndarray, tokens: np.ndarray) -> None:
     net["given"] += step * _sum_by(group, up_second, GROUPS)
     # Rare contexts see few rows of a batch: their steps are not averaged over it.
     for table, seen in zip(net["context"], around):
-        order = np.argsort(seen, kind="stable")
-        found, starts = np.unique(seen[order], return_index=True)
-        table[found] += np.float32(RATE / 64) * np.clip(np.add.reduceat(up_first[order], starts), -8, 8)
+        table += np.float32(RATE / 64) * np.clip(_sum_by(seen, up_first, CONTEXTS + 1), -8, 8)
 
 
 def _sum_by(keys: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
@@ -218,7 +216,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, counts: np.ndarray) -> Parame
             return np.concatenate([[tokens_seen], *shared, times.ravel(), (own["context"] * times[..., None]).ravel()])
 
         part = encode(keyed.where(F.pmod("key", F.lit(ROUNDS)) == number), vocabulary)
-        total = partition_sum(part.repartition(parts, "key").sortWithinPartitions("key"), run)
+        total = partition_sum(part.repartition(parts, "key").sortWithinPartitions("key"), run, np.float32)
         if total is not None and total[0]:
             ends = np.cumsum([1, *[net[k].size for k in names], len(OFFSETS) * (CONTEXTS + 1)])
             _, *sums, times, contexts = np.split(total, ends)

@@ -40,23 +40,24 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
-def partition_sum(df: DataFrame, totals: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray | None:
+def partition_sum(df: DataFrame, totals: Callable[[Iterator[pa.RecordBatch]], np.ndarray], number: type = np.float64) -> np.ndarray | None:
     """Sums one numpy array per partition over all partitions.
 
     ``totals`` reduces a partition's batches to one array of a fixed shape.
     The arrays are added in a tree on the executors, so the driver receives a
-    few of them, whatever the number of partitions.  None without partitions.
+    few of them, whatever the number of partitions.  They travel as ``number``,
+    single precision where half the bytes count for more.  None without partitions.
     """
 
     def reduce_partition(batches):
         total = totals(batches)
         yield pa.RecordBatch.from_pydict(
-            {"shape": [list(total.shape)], "data": [total.astype(np.float64).tobytes()]},
+            {"shape": [list(total.shape)], "data": [total.astype(number).tobytes()]},
             schema=pa.schema([("shape", pa.list_(pa.int32())), ("data", pa.binary())]),
         )
 
     arrays = df.mapInArrow(reduce_partition, "shape array<int>, data binary").rdd.map(
-        lambda row: np.frombuffer(bytes(row.data)).reshape(row.shape)
+        lambda row: np.frombuffer(bytes(row.data), number).reshape(row.shape)
     )
     if arrays.getNumPartitions() == 0:
         return None
