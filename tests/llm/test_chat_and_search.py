@@ -37,3 +37,16 @@ def test_search_is_exact(spark, n, spread):
         order = [i for i in np.lexsort((np.arange(n), -scores)) if i != q][:10]
         wanted |= {(q, k + 1): (i, scores[i]) for k, i in enumerate(order)}
     assert found == wanted
+
+
+def test_blocks_meet_once_without_a_broadcast(spark, monkeypatch):
+    """Made-up blocks of two sizes; copies for the join must not be collected in one place."""
+    monkeypatch.setattr(top_k, "QUERY_BLOCKS", 2)
+    monkeypatch.setattr(top_k, "INDEX_PARTS", 3)
+    name = lambda column: F.col("id").cast("string").cast("binary").alias(column)
+    index = spark.range(11).select((F.col("id") % 2).alias("size"), name("ids"))
+    queries = spark.range(7).select((F.col("id") % 2).alias("query_size"), name("query_ids"))
+    met = top_k.meetings(index, queries)
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    pairs = [(int(r.ids), int(r.query_ids)) for r in met.collect()]
+    assert sorted(pairs) == [(i, q) for i in range(11) for q in range(7) if i % 2 == q % 2]
