@@ -81,3 +81,31 @@ def test_a_run_that_stopped_before_the_table_changed_is_repeated(spark, bars, mo
         refresh.replay_downloads(spark, bars, base)
     monkeypatch.setattr(refresh, "write_partitions", write)
     assert sorted(map(tuple, refresh.replay_downloads(spark, bars, base).collect())) == expected(bars)[0]
+
+
+@pytest.mark.parametrize("at_once", [1, 3])
+def test_runs_taken_together_equal_single_ones(spark, bars, monkeypatch, at_once):
+    """Also the table after each run, and after a stop before the bars were merged."""
+    monkeypatch.setattr(refresh, "RUNS_AT_ONCE", at_once)
+    base, merge = fresh_path(spark, "refresh"), refresh.merge_into
+
+    def stop(*args, **options):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(refresh, "merge_into", stop)
+    with pytest.raises(RuntimeError):
+        refresh.replay_downloads(spark, bars, base)
+    monkeypatch.setattr(refresh, "merge_into", merge)
+    log, table = expected(bars)
+    assert sorted(map(tuple, refresh.replay_downloads(spark, bars, base).collect())) == log
+    for hour, *_, total in log:
+        assert refresh.features_after(spark, base, hour).count() == total
+    last = refresh.features_after(spark, base, log[-1][0]).drop("date").collect()
+    assert {r.time_numeric: tuple(r) for r in last} == table
+
+
+def test_waiting_downloads_are_taken_in_one_pass(spark, bars, monkeypatch):
+    passes, run = [], refresh.refresh_runs
+    monkeypatch.setattr(refresh, "refresh_runs", lambda s, landed, hours, base: passes.append(len(hours)) or run(s, landed, hours, base))
+    refresh.replay_downloads(spark, bars, fresh_path(spark, "refresh"))
+    assert passes == [4]

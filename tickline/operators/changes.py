@@ -8,7 +8,9 @@ ago it lies, and nothing else.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from bisect import bisect_left, bisect_right, insort
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,15 +41,42 @@ def dates_around(rows: DataFrame, stored: Sequence[dt.date], changed: Sequence[d
     return sorted(found)
 
 
-def reached(rows: DataFrame, time_col: str, depth: int, others: int = 0, width: int = DAY_MS) -> DataFrame:
+def parts_around(changed: Mapping[Any, set[int]], born: Mapping[Any, Mapping[int, int]], depth: int) -> dict[Any, set[int]]:
+    """Per run its ``changed`` parts of a series, and on either side as many
+    others as it takes to hold ``depth`` rows that were there before the run.
+
+    ``born`` counts the rows that each run adds to a part, ``None`` those from
+    before all runs.  Rows never leave the series.
+    """
+    counts = dict(born.get(None, {}))
+    filled, found = sorted(counts), {}
+    for run in sorted(changed):
+        found[run] = set(changed[run])
+        for part in changed[run]:
+            for side in (reversed(range(bisect_left(filled, part))), range(bisect_right(filled, part), len(filled))):
+                held = 0
+                for place in side:
+                    found[run].add(filled[place])
+                    held += counts[filled[place]]
+                    if held >= depth:
+                        break
+        for part, rows in born.get(run, {}).items():
+            if part not in counts:
+                insort(filled, part)
+            counts[part] = counts.get(part, 0) + rows
+    return found
+
+
+def reached(rows: DataFrame, time_col: str, depth: int, others: int = 0, width: int = DAY_MS, keys: Sequence[str] = ()) -> DataFrame:
     """The rows that are ``changed`` or have a changed row among the ``depth``
     before them.  ``others`` is the number of changed rows that are no longer
     part of the series; they take places between its rows, so the search goes
-    that much further back and may find some rows too many."""
+    that much further back and may find some rows too many.  Each value of
+    ``keys`` has a series of its own."""
     back = depth + others
 
     def compute(frame: DataFrame, window) -> DataFrame:
         return frame.withColumn("reached", F.max("changed").over(window.rowsBetween(-back, 0)))
 
-    marked = series_window(rows, keys=[], order=[time_col], time_col=time_col, width=width, compute=compute, back=back)
+    marked = series_window(rows, keys=keys, order=[time_col], time_col=time_col, width=width, compute=compute, back=back)
     return marked.where("reached").drop("reached")
