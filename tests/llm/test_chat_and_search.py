@@ -48,5 +48,6 @@ def test_blocks_meet_once_without_a_broadcast(spark, monkeypatch):
     queries = spark.range(7).select((F.col("id") % 2).alias("query_size"), name("query_ids"))
     met = top_k.meetings(index, queries)
     assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.rdd.getNumPartitions() == 3 * 4
     pairs = [(int(r.ids), int(r.query_ids)) for r in met.collect()]
     assert sorted(pairs) == [(i, q) for i in range(11) for q in range(7) if i % 2 == q % 2]
