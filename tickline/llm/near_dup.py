op7_near_duplicate_groups: make signatures of many documents at once

Symptom: Most of the search's CPU time goes into Python, in the pass that makes each document's shingle set and bucket keys.
Evidence: That pass took 131 task seconds of 0.51 GB; a profile shows np.unique at nine times the cost of sorting, and the bucket keys made with some 30 small numpy calls per document.
Fix: Sort the shingles and drop repeats, make the bucket keys of up to 256 documents together, and hand on batches of that size, so a task holds fewer texts at once.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 554 -> 556 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11596 -> 2687 s, shuffle 8.32 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 27.77 GB, longest task 970 -> 72 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 9984 -> 1171 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 1040 -> 75 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -77,7 +77,8 @@ def shingle_set(text: bytes, words: int) -> np.ndarray:
     total = np.full(len(hashes) - width + 1, width, np.uint64)
     for k in range(width):
         total = _mix(total * _GOLDEN + hashes[k : len(hashes) - width + 1 + k])
-    return np.unique(total)
+    total.sort()  # np.unique takes several times as long on sets of this size
+    return total[np.append(True, total[1:] != total[:-1])]
 
 
 def _samples(shingles: np.ndarray, count: int) -> np.ndarray:
@@ -89,6 +90,16 @@ def _samples(shingles: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
+def _band_keys(samples: np.ndarray, rows: int) -> np.ndarray:
+    """Per document, a row of ``samples``, a bucket key for each band of
+    ``rows`` samples."""
+    bands = samples.reshape(len(samples), -1, rows).astype(np.uint64)
+    keys = np.arange(1, bands.shape[1] + 1, dtype=np.uint64) * _GOLDEN
+    for k in range(rows):
+        keys = _mix(keys * _GOLDEN + bands[:, :, k])
+    return keys.view(np.int64)
+
+
 def _sketch(shingles: np.ndarray) -> np.ndarray:
     """The parity bitmap of the smallest hashes of a sorted set."""
     place = _mix(shingles[:BOTTOM]) % np.uint64(64 * SKETCH_WORDS)
@@ -110,23 +121,20 @@ def _signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     rows, bands = band_shape(threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds = np.arange(1, bands + 1, dtype=np.uint64) * _GOLDEN
         for batch in batches:
-            out = []
-            for text in utf8(batch["text"]):
-                shingles = shingle_set(text, words)
-                if not len(shingles):
-                    out.append((0, None, None, None))
-                    continue
-                keys = seeds
-                for band in _samples(shingles, rows * bands).astype(np.uint64).reshape(bands, rows).T:
-                    keys = _mix(keys * _GOLDEN + band)
-                out.append((len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), keys.view(np.int64), _sketch(shingles)))
-            n, same, keys, sketch = zip(*out) if out else ([],) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "same", "keys", "sketch"],
-            )
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                sets = [shingle_set(text, words) for text in utf8(part["text"])]
+                keys = _band_keys(np.array([_samples(shingles, rows * bands) for shingles in sets]), rows)
+                out = [
+                    (len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), key, _sketch(shingles)) if len(shingles) else (0, None, None, None)
+                    for shingles, key in zip(sets, keys)
+                ]
+                n, same, keys, sketch = zip(*out)
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketch, pa.list_(pa.int64()))],
+                    ["doc_id", "n_shingles", "same", "keys", "sketch"],
+                )
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, same binary, keys array<long>, sketch array<long>"
