op7_near_duplicate_groups: compare sketches in a loop that Java compiles

Symptom: The join that looks for links between groups needs 20 microseconds for every pair it compares.
Evidence: The comparison spelled out all 32 words of a sketch, which made a method of 8,700 bytes; Java only interprets methods above 8,000. The join took 21 CPU seconds on 0.51 GB.
Fix: Count the differing bits with zip_with and aggregate, which makes a method of 473 bytes.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 554 -> 556 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 2.91 -> 2.91 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11596 -> 2687 s, shuffle 8.32 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 27.77 -> 27.77 GB, longest task 970 -> 72 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 0.6 GB of input CPU 9984 -> 1171 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 1040 -> 75 s, peak JVM execution memory of a task 152 -> 152 MB.

@@ -29,7 +29,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -236,8 +235,10 @@ def _agree(left: str, right: str, percent: int) -> Column:
     seen = percent / (100 + percent) * (a + b) * F.least(F.lit(1.0), BOTTOM / larger)
     spread = F.when(larger > BOTTOM, 2 * MARGIN * F.sqrt(F.greatest(seen * (1 - seen / BOTTOM), F.lit(1.0)))).otherwise(0.0)
     most = F.least(a, F.lit(BOTTOM)) + F.least(b, F.lit(BOTTOM)) - 2 * seen + spread
-    words = [F.bit_count(F.get(F.col(left)["sketch"], F.lit(i)).bitwiseXOR(F.get(F.col(right)["sketch"], F.lit(i)))) for i in range(SKETCH_WORDS)]
-    return (100 * F.least(a, b) >= percent * larger) & (reduce(lambda x, y: x + y, words) <= most + 0.001)
+    # One loop over the words: spelled out, they make a method too long for Java to compile.
+    bits = F.zip_with(F.col(left)["sketch"], F.col(right)["sketch"], lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return (100 * F.least(a, b) >= percent * larger) & (differing <= most + 0.001)
 
 
 def _with_group(members: DataFrame, groups: DataFrame, column: str, name: str) -> DataFrame:
