op3_language_scores: look up common words' counts where the texts are

Symptom: Scoring shuffles more than three times its input, 340 MB for 0.10 GB.
Evidence: 200 MB of it are 13 million rows, one per document and word without a token of its own, sent to be joined with the word's count; most of these rows are of a few ten thousand words.
Fix: Send the counts of words with at least one in 524,288 of all occurrences to every task, never more than that many at any size of input, and join only rarer words; tasks also take 1,000 texts at a time, which makes room for the counts.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1069 -> 963 s, shuffle 2.27 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.59 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 413 -> 315 MB; at 6 GB of input CPU 9169 -> 7281 s, shuffle 27.43 -> 15.27 GB, spill 0.00 -> 0.00 GB, read 24.72 -> 24.91 GB, longest task 66 -> 58 s, peak JVM execution memory of a task 672 -> 303 MB; with hot keys, at 0.6 GB of input CPU 488 -> 467 s, shuffle 0.78 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.79 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 279 -> 161 MB.

@@ -25,6 +25,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,9 @@ OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 4096
 RATE = 1.0
+#: A word with at least one in COMMON of all occurrences has its count sent to
+#: every task: there are no more than COMMON such words at any size.
+COMMON = 2**19
 
 Parameters = dict[str, np.ndarray]
 
@@ -241,9 +245,12 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
     net = train(docs, vocabulary, counts)
     shared = np.zeros(TOKENS)
     shared[-BUCKETS:] = np.log(np.maximum(counts[-BUCKETS:], 1))
+    common = F.col("n") >= F.lit(float(counts.sum() / COMMON))
+    # Logarithms of counts; a word with a token of its own needs none.
+    at_hand = {bytes(row.word): math.log(row.n) for row in words.where(common).collect()} | dict.fromkeys(vocabulary, 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, 1000) for whole in batches for start in range(0, whole.num_rows, 1000)):
             first = 0
             for block in _blocks(map(split, utf8(batch["text"]))):
                 around, tokens = windows([vocabulary.encode(text) for text in block])
@@ -254,10 +261,11 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
                 names, times = [b" %d" % (first + i) for i in range(len(block))], [len(text) for text in block]
                 rows = np.arange(first, first + len(block))
                 sizes = []
-                for found in map(Counter, block):
-                    rare = [word for word in found if word not in vocabulary]
-                    names += rare
-                    times += map(found.__getitem__, rare)
+                for i, text in enumerate(block):
+                    sums[i] += sum(map(at_hand.get, text, repeat(0.0)))
+                    rare = Counter(filterfalse(at_hand.__contains__, text))
+                    names += rare.keys()
+                    times += rare.values()
                     sizes.append(len(rare))
                 rows = pa.array(np.concatenate([rows, np.repeat(rows, sizes)]))
                 yield pa.RecordBatch.from_arrays(
@@ -267,10 +275,10 @@ def pseudo_likelihood(docs: DataFrame) -> DataFrame:
                 )
                 first += len(block)
 
-    # A row per document with the network's part, and one per document and bucketed word.
+    # A row per document with the network's part and that of common words, and one per document and rarer word.
     parts = docs.withColumn("text_hash", F.xxhash64("text")).mapInArrow(run, "doc_id long, text_hash long, word binary, n long, network double")
     # The logarithm of 1 is 0: words that occur once add nothing.
-    known = words.where("n > 1").select("word", F.ln("n").alias("log_count"))
+    known = words.where(~common & (F.col("n") > 1)).select("word", F.ln("n").alias("log_count"))
     parts = parts.join(known, "word", "left").where("network is not null or log_count is not null")
     sums = parts.groupBy("doc_id", "text_hash").agg(
         F.count("network").alias("rows"),
