@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from tickline.plans import downloads
+from tickline.plans import candles, downloads
 from tickline.plans.candles import CANDLE_TABLE
 from tickline.session import fresh_path
 from tickline.sources.sinks import read_partitions
@@ -54,3 +54,20 @@ def test_each_download_is_merged_and_logged(spark, steps):
     damaged = read_partitions(spark, f"{table}_damaged", downloads.DAMAGED_BARS).collect()
     assert sorted((r.symbol, r.landed_at.hour, r.position) for r in damaged) == [("A", 1, 2), ("A", 3, 2), ("B", 2, 0), ("B", 4, 0)]
     assert {r.bar for r in damaged if r.symbol == "B" and r.landed_at.hour == 4} == {'["not a list"]'}
+
+
+def test_bars_are_parsed_once(spark, monkeypatch):
+    """Telling what a download brings and merging it read the same typed bars."""
+    typed, parse = [], candles.candle_table
+    for module in (candles, downloads):
+        monkeypatch.setattr(module, "candle_table", lambda bars: typed.append(bars) or parse(bars))
+    downloads.import_downloads(spark, raw(spark, BODIES), fresh_path(spark, "once"))
+    assert len(typed) == 1
+
+
+def test_downloads_without_a_symbol_and_repeated_ones(spark):
+    table = fresh_path(spark, "odd")
+    downloads.import_downloads(spark, raw(spark, [(None, 1, [bar(0, 1), bar(1, 2, 11)]), ("A", 1, [bar(0, 1)]), ("A", 1, [bar(0, 1)])]), table)
+    log = {r.symbol: tuple(r)[2:] for r in downloads.read_import_log(spark, table).collect()}
+    assert log == {None: (2, 1, 0, 0, 0), "A": (2, 0, 1, 0, 1)}
+    assert sorted((str(r.symbol), r.close) for r in read_partitions(spark, table, CANDLE_TABLE).collect()) == [("A", 1.0), ("None", 1.0)]

@@ -10,7 +10,7 @@ Parquet scan.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import reduce
 from operator import or_
 
@@ -145,16 +145,21 @@ def candle_table(bars: DataFrame) -> DataFrame:
     )
 
 
-def ingest_candles(spark: SparkSession, bars: DataFrame, table_path: str) -> DataFrame:
+def ingest_candles(
+    spark: SparkSession, bars: DataFrame, table_path: str, typed: DataFrame | None = None, dates: list[date] | None = None
+) -> DataFrame:
     """Merges bars into the candle table partitioned by date: of each symbol
     and minute the latest landing stays, in this download or an earlier one.
     Returns a validation summary per date, written next to the table: bars,
-    and bars whose landed price text did not parse."""
+    and bars whose landed price text did not parse.
+
+    A caller that has written the bars' ``candle_table`` already passes it as
+    ``typed``, with all ``dates`` in it, so that the texts are parsed once."""
     values = [f.name for f in STORED_CANDLES.fields if f.name not in ("symbol", "timestamp", "date")]
     latest = F.max(F.struct("landed_at", *[c for c in values if c != "landed_at"]))
     dates = merge_into(
-        spark, candle_table(bars), table_path, keys=["symbol", "timestamp"], partition_col="date",
-        merge=[latest[c].alias(c) for c in values], schema=STORED_CANDLES,
+        spark, candle_table(bars) if typed is None else typed, table_path, keys=["symbol", "timestamp"], partition_col="date",
+        merge=[latest[c].alias(c) for c in values], schema=STORED_CANDLES, dates=dates,
     )
     merged = read_partitions(spark, table_path, STORED_CANDLES).where(F.col("date").isin(dates))
     summary = merged.groupBy("date").agg(

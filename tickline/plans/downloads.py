@@ -3,11 +3,12 @@ values, as the exchange's history endpoint returns them."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickline.functions.times import utc_date
 from tickline.plans.candles import CANDLE_TABLE, STORED_CANDLES, candle_table, ingest_candles
 from tickline.schemas import KLINE_BARS
 from tickline.session import scratch_copy
@@ -72,22 +73,23 @@ def import_downloads(spark: SparkSession, downloads: DataFrame, table: str) -> N
             merge=[F.max("bar").alias("bar")], schema=DAMAGED_BARS,
         )
         bars = named_bars(decoded)
-        effects = _effects(read_partitions(spark, table, STORED_CANDLES), candle_table(bars), bars)
-        received = decoded.groupBy("symbol", "landed_at").agg(F.count(F.lit(1)).alias("bars"), F.count_if("damaged").alias("damaged"))
-        log = received.join(effects, ["symbol", "landed_at"], "left").select(
-            "symbol", "landed_at",
-            F.struct(F.current_timestamp().alias("imported_at"), *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS]).alias("first"),
-            F.to_date("landed_at").alias("date"),
-        )
-        merge_into(
-            spark, log, f"{table}_imports", keys=["symbol", "landed_at"], partition_col="date", merge=[F.min("first").alias("first")], schema=IMPORT_LOG
-        )
-        ingest_candles(spark, bars, table)
-
-
-def _effects(stored: DataFrame, new: DataFrame, bars: DataFrame) -> DataFrame:
-    """Per download how many of its bars are added, revised and unchanged."""
-    dates = [r[0] for r in bars.select(utc_date("open_time")).distinct().collect()]
+        with scratch_copy(candle_table(bars), "typed") as typed:
+            dates = [r[0] for r in typed.select("date").distinct().collect()]
+            effects = _effects(read_partitions(spark, table, STORED_CANDLES), typed, dates)
+            received = decoded.groupBy("symbol", "landed_at").agg(F.count(F.lit(1)).alias("bars"), F.count_if("damaged").alias("damaged"))
+            log = received.join(effects, ["symbol", "landed_at"], "left").select(
+                "symbol", "landed_at",
+                F.struct(F.current_timestamp().alias("imported_at"), *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS]).alias("first"),
+                F.to_date("landed_at").alias("date"),
+            )
+            merge_into(
+                spark, log, f"{table}_imports", keys=["symbol", "landed_at"], partition_col="date", merge=[F.min("first").alias("first")], schema=IMPORT_LOG
+            )
+            ingest_candles(spark, bars, table, typed, dates)
+
+
+def _effects(stored: DataFrame, new: DataFrame, dates: list[date]) -> DataFrame:
+    """Per download how many of its bars, all of ``dates``, are added, revised and unchanged."""
     values = F.struct(*[c for c in CANDLE_TABLE.names if c not in ("symbol", "timestamp", "date")]).alias("values")
     row = lambda df, own: df.select("symbol", "timestamp", "landed_at", values, F.lit(own).alias("new"))
     minute = Window.partitionBy("symbol", "timestamp")

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,7 @@ def merge_into(
     merge: Sequence[Column],
     schema: T.StructType,
     also_by: Sequence[str] = (),
+    dates: list[dt.date] | None = None,
 ) -> list[dt.date]:
     """Upserts ``updates`` into the table at ``path``, which is created if
     there is none, and returns the touched values of ``partition_col``.  The
@@ -62,11 +64,17 @@ def merge_into(
     they must be commutative and idempotent.  ``schema`` is the stored
     schema, partition column included.  Only partitions touched by the
     updates are read and rewritten.
+
+    ``updates`` are copied first, since they are read more than once.  A caller
+    that has written them already names all ``dates`` in them, their values of
+    ``partition_col``, and they are read from there.
     """
     parts = [*also_by, partition_col]
-    with scratch_copy(updates.select(*schema.names), "updates") as updates:
+    updates = updates.select(*schema.names)
+    with scratch_copy(updates, "updates") if dates is None else nullcontext(updates) as updates:
         touched = updates.select(*parts).distinct()
-        dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
+        if dates is None:
+            dates = [r[0] for r in touched.select(partition_col).distinct().collect()]
         stored = read_partitions(spark, path, schema).where(F.col(partition_col).isin(dates))
         if also_by:
             stored = stored.join(touched, parts, "left_semi").select(*updates.columns)
